@@ -14,7 +14,7 @@ from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import kmeans as km
 from reelsense.operators import metrics
 from reelsense.operators.embeddings import mean_word_vectors
-from reelsense.plans.corpus import labelled, table
+from reelsense.plans.corpus import CORPUS_SQL, labelled, table
 from reelsense.session import work_location
 
 
@@ -243,3 +243,60 @@ def run_embed_word2vec(spark: SparkSession, tables_dir: str, output: str) -> Dat
 def embed_word2vec_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit word vectors, embed every labelled review as its mean vector, store the table."""
     return run_embed_word2vec(spark, tables_dir, work_location(spark, "embed_word2vec"))
+
+
+# DuckDB statements stating the results of the jobs above, used by the tests.
+_EMBED_SQL = """
+, wv AS (SELECT term, vector FROM word_vectors)
+, dtc AS (
+  SELECT path, term, count(*) AS n FROM (SELECT path, unnest(terms) AS term FROM labdocs) GROUP BY path, term
+), known AS (SELECT path, sum(n) AS known FROM dtc JOIN wv USING (term) GROUP BY path)
+, dims AS (
+  SELECT dtc.path, i, sum(dtc.n * CAST(wv.vector[i] AS DOUBLE)) AS s
+  FROM dtc JOIN wv USING (term) CROSS JOIN (SELECT unnest(range(1, 51)) AS i) GROUP BY dtc.path, i
+), sums AS (SELECT path, list(s ORDER BY i) AS sums FROM dims GROUP BY path)
+, emb AS (
+  SELECT d.path, d.label,
+         CASE WHEN len(d.terms) = 0 OR x.sums IS NULL THEN list_transform(range(1, 51), lambda i: 0.0::DOUBLE)
+              ELSE list_transform(x.sums, lambda v: v / len(d.terms)) END AS embedding,
+         CAST(len(d.terms) AS BIGINT) AS terms, CAST(coalesce(k.known, 0) AS BIGINT) AS known
+  FROM labdocs d LEFT JOIN known k USING (path) LEFT JOIN sums x USING (path)
+)"""
+
+EMBED_WITH_VECTORS_SQL = CORPUS_SQL + _EMBED_SQL + " SELECT path, embedding, terms, known FROM emb"
+
+_ASSIGN_SQL = _EMBED_SQL + """
+, cents AS (SELECT DISTINCT model, cluster, center FROM centroids WHERE model = 'kmeans_a')
+, dist AS (
+  SELECT e.path, e.label, c.cluster,
+         list_sum(list_transform(range(1, 51), lambda i: (e.embedding[i] - c.center[i]) * (e.embedding[i] - c.center[i]))) AS d
+  FROM emb e CROSS JOIN cents c
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY d, cluster) AS r FROM dist
+), assigned AS (
+  SELECT path,
+         CASE WHEN ('0x' || substr(md5('123321:' || path), 1, 8))::BIGINT % 100 < 90 THEN 'train' ELSE 'test' END AS split,
+         label, CAST(cluster AS INTEGER) AS cluster, d AS distance
+  FROM best WHERE r = 1
+)"""
+
+KMEANS_ASSIGN_FIXED_SQL = CORPUS_SQL + _ASSIGN_SQL + " SELECT * FROM assigned"
+
+KMEANS_COST_SQL = CORPUS_SQL + _ASSIGN_SQL + " SELECT coalesce(sum(distance), 0.0) AS wssse, count(*) AS rows FROM assigned"
+
+AGREEMENT_COUNTS_SQL = CORPUS_SQL + _ASSIGN_SQL + """
+SELECT split, count(*) FILTER (WHERE cluster = label) AS matches, count(*) AS total,
+       count(*) FILTER (WHERE cluster = label) * 1.0 / count(*) AS share
+FROM assigned GROUP BY split"""
+
+FILTER_AGREEING_SQL = CORPUS_SQL + _ASSIGN_SQL + """
+SELECT path, split, label, cluster FROM assigned WHERE cluster = label"""
+
+CLUSTER_ACCURACY_SQL = CORPUS_SQL + _ASSIGN_SQL + """
+, sp AS (SELECT * FROM (VALUES ('train'), ('test')) t(split))
+, sh AS (
+  SELECT sp.split, (SELECT count(*) FILTER (WHERE cluster = label) * 1.0 / nullif(count(*), 0)
+                    FROM assigned a WHERE a.split = sp.split) AS share FROM sp
+), fl AS (SELECT coalesce((SELECT share < 0.5 FROM sh WHERE split = 'train'), false) AS flipped)
+SELECT sh.split, CASE WHEN fl.flipped THEN 1.0 - sh.share ELSE sh.share END AS accuracy, fl.flipped
+FROM sh CROSS JOIN fl"""

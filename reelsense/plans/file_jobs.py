@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.operators import features as feat
-from reelsense.plans.corpus import table
+from reelsense.plans.corpus import CORPUS_SQL, table
 from reelsense.session import table_path, work_location
 from reelsense.sources import jsonl, libsvm
 from reelsense.sources import review_files as rf
@@ -167,3 +167,72 @@ def parquet_feature_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     target = os.path.join(base, "features")
     feats.select("path", "label", "terms", "indices", "weights").write.mode("errorifexists").parquet(target)
     return spark.newSession().read.parquet(target)
+
+
+# ---------------------------------------------------------------- corpus upsert
+
+def run_corpus_upsert(spark: SparkSession, review_files_path: str, table_dir: str,
+                      batch_months: int = 1) -> DataFrame:
+    """Merge the listing into the corpus table in landing-time batches of
+    ``batch_months`` months, then read the table back."""
+    from reelsense.sources.corpus_table import merge_batch, read_corpus
+
+    files = spark.read.parquet(review_files_path)
+    slot = F.floor(F.months_between("landed_at", F.lit("2000-01-01").cast("timestamp")) / batch_months).cast("int")
+    tagged = files.withColumn("_slot", slot)
+    for row in tagged.select("_slot").distinct().orderBy("_slot").collect():
+        merge_batch(tagged.where(F.col("_slot") == row["_slot"]), table_dir, str(row["_slot"]))
+    return read_corpus(spark, table_dir)
+
+
+def review_corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus table keyed by path after merging the listing batch by batch."""
+    return run_corpus_upsert(spark, table_path(tables_dir, "review_files"), work_location(spark, "corpus_upsert"))
+
+
+# DuckDB statements stating the results of the jobs above, used by the tests.
+INGEST_LABELLED_REVIEWS_SQL = CORPUS_SQL + " SELECT path, id, stars, label, review FROM lab"
+
+INGEST_UNLABELLED_REVIEWS_SQL = CORPUS_SQL + " SELECT path, id, review FROM unl"
+
+REVIEW_FILE_AUDIT_SQL = CORPUS_SQL + """
+, dl AS (SELECT DISTINCT file_id, path, body FROM review_files)
+, tagged AS (
+  SELECT dl.*, cur.file_id AS winner,
+         CASE WHEN regexp_matches(dl.path, '^train/(pos|neg)/[^/]+$') THEN 'labelled'
+              WHEN regexp_matches(dl.path, '^test/[^/]+$') THEN 'unlabelled' ELSE 'other' END AS corpus
+  FROM dl JOIN cur USING (path)
+), p AS (
+  SELECT file_id, path, corpus,
+         CASE WHEN file_id <> winner THEN 'superseded'
+              WHEN corpus = 'other' THEN 'other_folder'
+              WHEN body IS NULL THEN 'no_body'
+              WHEN corpus = 'labelled' AND NOT contains(regexp_extract(path, '[^/]*$'), '_') THEN 'bad_name'
+              WHEN len(regexp_extract_all(regexp_replace(lower(body), '<[^<>]*>', ' ', 'g'), '[A-Za-z0-9_]+')) = 0
+                THEN 'blank' END AS problem
+  FROM tagged
+)
+SELECT file_id, path, corpus, problem, (problem IS NULL OR problem = 'blank') AS kept FROM p"""
+
+REVIEW_CORPUS_UPSERT_SQL = CORPUS_SQL + """
+SELECT c.path, c.file_id, c.body, c.size_bytes, c.modified_at, c.title_id,
+       (SELECT count(DISTINCT r.file_id) FROM review_files r WHERE r.path = c.path) AS versions
+FROM cur c"""
+
+JSONL_REVIEW_SCAN_SQL = """
+WITH cleaned AS (
+  SELECT line_id, regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '^\\s+|\\s+$', '', 'g') AS j
+  FROM review_jsonl
+), typed AS (
+  SELECT line_id, j, json_type(j) AS t, json_type(j, '$.id') AS id_t, json_type(j, '$.review') AS review_t,
+         json_type(j, '$.label') AS label_t, json_type(j, '$.stars') AS stars_t
+  FROM cleaned WHERE j <> '' AND json_valid(j)
+)
+SELECT line_id, json_extract_string(j, '$.id') AS id,
+       CASE WHEN stars_t IS NULL OR stars_t = 'NULL' THEN NULL ELSE json_extract_string(j, '$.stars') END AS stars,
+       CAST(json_extract(j, '$.label') AS BIGINT) AS label,
+       json_extract_string(j, '$.review') AS review
+FROM typed
+WHERE t = 'OBJECT' AND id_t = 'VARCHAR' AND review_t = 'VARCHAR'
+  AND (label_t IS NULL OR (label_t IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                           AND CAST(json_extract(j, '$.label') AS DOUBLE) IN (0, 1)))"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsense.functions.text import is_stop_word, tokenize
 from reelsense.operators import lexicon_boost as lb
 from reelsense.operators.joins import broadcast_if_small
-from reelsense.plans.corpus import documents, labelled, lexicon, review_files
+from reelsense.plans.corpus import CORPUS_SQL, LEXICON_SQL, documents, labelled, lexicon, review_files
 from reelsense.plans.text_stats import labelled_term_stats
 from reelsense.session import table_path, work_location
 from reelsense.sources.lexicon import (lexicon_table as build_table, parse_lexicon, read_lexicon_lines,
@@ -155,3 +155,56 @@ def lexicon_boost_last_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     strong = broadcast_if_small(lex.where(F.col("repeats") > 0).select("term", "repeats"))
     words = files.select("path", F.explode(lb.literal_words(lb.last_line("body"))).alias("term"))
     return words.join(strong, "term").select("path", "term", "repeats")
+
+
+# DuckDB statements stating the results of the jobs above, used by the tests.
+LEXICON_TABLE_SQL = CORPUS_SQL + LEXICON_SQL + " SELECT term, polarity, line_no FROM lexr"
+
+POLARITY_REPEATS_SQL = CORPUS_SQL + LEXICON_SQL + " SELECT term, polarity, repeats FROM lexr"
+
+_OCC = """
+, occ AS (
+  SELECT corpus, path, term, count(*) AS occurrences
+  FROM (SELECT corpus, path, unnest(tokens) AS term FROM docs) GROUP BY corpus, path, term
+)"""
+
+LEXICON_MATCH_SQL = CORPUS_SQL + LEXICON_SQL + _OCC + """
+SELECT occ.corpus, occ.path, occ.term, occ.occurrences, lexr.polarity, lexr.repeats
+FROM occ JOIN lexr USING (term)"""
+
+LEXICON_BOOST_TEXT_SQL = CORPUS_SQL + LEXICON_SQL + _OCC + """
+SELECT occ.corpus, occ.path, occ.term, CAST(occ.occurrences + coalesce(lexr.repeats, 0) AS BIGINT) AS count
+FROM occ LEFT JOIN lexr USING (term)"""
+
+BOOSTED_TERM_TFIDF_SQL = CORPUS_SQL + LEXICON_SQL + _OCC + """
+SELECT occ.path, occ.term, CAST(occ.occurrences + coalesce(lexr.repeats, 0) AS BIGINT) AS tf,
+       (occ.occurrences + coalesce(lexr.repeats, 0)) * dfreq.idf AS tfidf
+FROM occ LEFT JOIN lexr USING (term) JOIN dfreq USING (term)
+WHERE occ.corpus = 'labelled'"""
+
+LEXICON_COVERAGE_SQL = CORPUS_SQL + LEXICON_SQL + _OCC + """
+, m AS (
+  SELECT corpus, path, sum(occurrences) AS mt, sum(repeats) AS added FROM occ JOIN lexr USING (term)
+  GROUP BY corpus, path
+), c AS (SELECT * FROM (VALUES ('labelled'), ('unlabelled')) t(corpus))
+SELECT c.corpus,
+       (SELECT count(*) FROM docs d WHERE d.corpus = c.corpus) AS documents,
+       (SELECT count(*) FROM m WHERE m.corpus = c.corpus) AS matched_documents,
+       CAST(coalesce((SELECT sum(mt) FROM m WHERE m.corpus = c.corpus), 0) AS BIGINT) AS matched_tokens,
+       CAST(coalesce((SELECT sum(added) FROM m WHERE m.corpus = c.corpus), 0) AS BIGINT) AS added_tokens,
+       CASE WHEN (SELECT count(*) FROM docs d WHERE d.corpus = c.corpus) > 0
+            THEN (SELECT count(*) FROM m WHERE m.corpus = c.corpus) * 1.0
+                 / (SELECT count(*) FROM docs d WHERE d.corpus = c.corpus) END AS coverage
+FROM c"""
+
+DOMINANT_TOPIC_SQL = CORPUS_SQL + LEXICON_SQL + """
+, pq AS (
+  SELECT path, count(*) FILTER (WHERE polarity > 0) AS p, count(*) FILTER (WHERE polarity < 0) AS q
+  FROM (SELECT path, unnest(tokens) AS term FROM labdocs) JOIN lexr USING (term) GROUP BY path
+), s AS (
+  SELECT d.path, coalesce(p, 0) AS p, coalesce(q, 0) AS q FROM labdocs d LEFT JOIN pq USING (path)
+), sh AS (
+  SELECT path, CASE WHEN p + q > 0 THEN p * 1.0 / (p + q) ELSE 0.5 END AS share0,
+               CASE WHEN p + q > 0 THEN q * 1.0 / (p + q) ELSE 0.5 END AS share1 FROM s
+)
+SELECT path, share0, share1, CAST(CASE WHEN share0 > share1 THEN 0 ELSE 1 END AS INTEGER) AS topic FROM sh"""

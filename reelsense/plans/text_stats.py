@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import tfidf as tf
-from reelsense.plans.corpus import documents, labelled, with_bigrams
+from reelsense.plans.corpus import CORPUS_SQL, documents, labelled, with_bigrams
 
 
 def tokenize_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,3 +163,53 @@ def holdout_split_random(spark: SparkSession, tables_dir: str, seed: int = 12332
     """
     docs = labelled(spark, tables_dir).select("path").repartition(8, "path").sortWithinPartitions("path")
     return docs.withColumn("split", F.when(F.rand(seed) < 0.9, "train").otherwise("test"))
+
+
+# DuckDB statements stating the results of the jobs above, used by the tests.
+TOKENIZE_TAG_SQL = CORPUS_SQL + " SELECT corpus, path, tokens FROM docs"
+
+REMOVE_STOP_WORDS_SQL = CORPUS_SQL + " SELECT corpus, path, terms FROM docs"
+
+BIGRAMS_SQL = CORPUS_SQL + """
+SELECT corpus, path, list_transform(range(1, len(terms)), lambda i: terms[i] || ' ' || terms[i + 1]) AS ngrams
+FROM docs"""
+
+DOCUMENT_FREQUENCY_SQL = CORPUS_SQL + " SELECT term, doc_freq, idf FROM dfreq"
+
+TERM_TFIDF_SQL = CORPUS_SQL + """
+SELECT tc.path, tc.term, tc.tf, dfreq.doc_freq, tc.tf * dfreq.idf AS tfidf
+FROM tc JOIN dfreq USING (term)"""
+
+CORPUS_PROFILE_SQL = CORPUS_SQL + """
+, lens AS (
+  SELECT corpus, label, len(terms) AS n,
+         row_number() OVER (PARTITION BY corpus, label ORDER BY len(terms)) AS r,
+         count(*) OVER (PARTITION BY corpus, label) AS c
+  FROM docs
+)
+SELECT corpus, label, count(*) AS documents, count(*) FILTER (WHERE n = 0) AS empty_documents,
+       avg(n) AS mean_terms, CAST(max(n) FILTER (WHERE r = CAST(ceil(c / 2.0) AS BIGINT)) AS BIGINT) AS median_terms,
+       CAST(max(n) AS BIGINT) AS max_terms, count(*) FILTER (WHERE n > 1000) AS over_1000
+FROM lens GROUP BY corpus, label"""
+
+BIGRAM_COUNTS_SQL = CORPUS_SQL + """
+, bg AS (
+  SELECT path, label, unnest(list_transform(range(1, len(terms)), lambda i: terms[i] || ' ' || terms[i + 1])) AS bigram
+  FROM labdocs
+), per_doc AS (SELECT path, label, bigram, count(*) AS n FROM bg GROUP BY path, label, bigram)
+SELECT bigram, label, count(*) AS documents, CAST(sum(n) AS BIGINT) AS occurrences
+FROM per_doc GROUP BY bigram, label"""
+
+HOLDOUT_SPLIT_SQL = CORPUS_SQL + """
+SELECT path, CAST(('0x' || substr(md5('123321:' || path), 1, 8))::BIGINT % 100 AS INTEGER) AS bucket,
+       CASE WHEN ('0x' || substr(md5('123321:' || path), 1, 8))::BIGINT % 100 < 90 THEN 'train' ELSE 'test' END AS split
+FROM labdocs"""
+
+TOP_TERMS_BY_LABEL_SQL = CORPUS_SQL + """
+, totals AS (
+  SELECT d.label, tc.term, sum(tc.tf * dfreq.idf) AS total_tfidf, count(*) AS documents
+  FROM tc JOIN dfreq USING (term) JOIN labdocs d USING (path) GROUP BY d.label, tc.term
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY total_tfidf DESC, term ASC) AS rank FROM totals
+)
+SELECT label, CAST(rank AS INTEGER) AS rank, term, total_tfidf, documents FROM ranked WHERE rank <= 20"""
