@@ -28,13 +28,19 @@ def idf_expr(n_docs, doc_freq) -> Column:
     return F.log((n.cast("double") + 1.0) / (d.cast("double") + 1.0))
 
 
+def row_count(df: DataFrame) -> Column:
+    """The row count of ``df`` as a scalar subquery: evaluated once when the plan
+    runs, instead of as a separate action while the plan is being built."""
+    return df.select(F.count(F.lit(1))).scalar()
+
+
 def term_counts(docs: DataFrame, key: str = "path", terms: str = "terms") -> DataFrame:
     """(key, term, tf): occurrences of each distinct term per document."""
     return (docs.select(key, F.explode(terms).alias("term"))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def document_frequency(counts: DataFrame, n_docs: int) -> DataFrame:
+def document_frequency(counts: DataFrame, n_docs) -> DataFrame:
     """(term, doc_freq, idf) from per-document term counts."""
     return (counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
             .withColumn("idf", idf_expr(n_docs, "doc_freq")))
@@ -67,13 +73,13 @@ def bucket_counts(docs: DataFrame, key_cols, terms: str = "terms",
             .select(*key_cols, F.col("e.b").cast("int").alias("bucket"), F.col("e.c").cast("bigint").alias("count")))
 
 
-def bucket_idf(counts: DataFrame, n_docs: int) -> DataFrame:
+def bucket_idf(counts: DataFrame, n_docs) -> DataFrame:
     """(bucket, df, idf): at most num_features rows."""
     return (counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
             .withColumn("idf", idf_expr(n_docs, "df")))
 
 
-def bucket_weights(counts: DataFrame, idf: DataFrame, n_docs: int | None = None) -> DataFrame:
+def bucket_weights(counts: DataFrame, idf: DataFrame, n_docs=None) -> DataFrame:
     """Join bucket counts with the (bounded, broadcast) bucket IDF; weight = count * idf.
 
     Buckets the IDF has never seen get ln(N + 1) when ``n_docs`` is given.
@@ -82,19 +88,3 @@ def bucket_weights(counts: DataFrame, idf: DataFrame, n_docs: int | None = None)
     fallback = idf_expr(n_docs, F.lit(0)) if n_docs is not None else F.lit(None).cast("double")
     return (joined.withColumn("idf", F.coalesce("idf", fallback))
             .withColumn("weight", F.col("count") * F.col("idf")))
-
-
-def sparse_vectors(weights: DataFrame, key_cols, all_keys: DataFrame) -> DataFrame:
-    """Gather (key, bucket, weight) rows into ascending (indices, weights) lists.
-
-    Each document's list is bounded by its number of distinct buckets. Documents
-    in ``all_keys`` without any bucket get empty lists.
-    """
-    key_cols = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    grouped = (weights.groupBy(*key_cols)
-               .agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("_bw")))
-    out = all_keys.join(grouped, key_cols, "left")
-    bw = F.coalesce("_bw", F.array().cast("array<struct<bucket:int,weight:double>>"))
-    return (out.withColumn("indices", F.transform(bw, lambda s: s.getField("bucket")))
-            .withColumn("weights", F.transform(bw, lambda s: s.getField("weight")))
-            .drop("_bw"))

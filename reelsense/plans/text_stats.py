@@ -38,7 +38,7 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_term_stats(spark: SparkSession, tables_dir: str):
     """(labelled docs, per-document term counts, document frequencies, N)."""
     docs = labelled(spark, tables_dir)
-    n_docs = docs.count()
+    n_docs = tf.row_count(docs)
     counts = tf.term_counts(docs)
     return docs, counts, tf.document_frequency(counts, n_docs), n_docs
 
@@ -58,7 +58,7 @@ def term_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_vector_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed TF-IDF weights of each labelled review, bucket by bucket."""
     docs = labelled(spark, tables_dir)
-    n_docs = docs.count()
+    n_docs = tf.row_count(docs)
     counts = tf.bucket_counts(docs, "path")
     idf = tf.bucket_idf(counts, n_docs)
     return tf.bucket_weights(counts, idf).select("path", "bucket", "count", "idf", "weight")
@@ -158,10 +158,12 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_split_random(spark: SparkSession, tables_dir: str, seed: int = 123321) -> DataFrame:
     """Random 0.9/0.1 split with a seed: each document is test with probability 0.1.
 
-    The documents are first put in a fixed partitioning (hash of path), so the same
-    seed and input give the same split.
+    The documents are first put in a fixed partitioning (hash of path into the
+    session's shuffle partition count, rows sorted by path), so the same seed,
+    input and partitioning give the same split.
     """
-    docs = labelled(spark, tables_dir).select("path").repartition(8, "path").sortWithinPartitions("path")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = labelled(spark, tables_dir).select("path").repartition(parts, "path").sortWithinPartitions("path")
     return docs.withColumn("split", F.when(F.rand(seed) < 0.9, "train").otherwise("test"))
 
 

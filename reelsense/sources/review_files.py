@@ -31,12 +31,14 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def current_versions(files: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_versions(files: DataFrame, with_versions: bool = False,
+                     payload=("body", "size_bytes", "title_id")) -> DataFrame:
     """One row per path: its winning version (latest modified_at, then larger file_id).
 
-    With ``with_versions`` also counts the distinct file_ids seen for the path.
+    Only ``payload`` columns ride along in the aggregate buffer. With
+    ``with_versions`` also counts the distinct file_ids seen for the path.
     """
-    payload = [c for c in ("body", "size_bytes", "title_id", "landed_at") if c in files.columns]
+    payload = [c for c in payload if c in files.columns]
     aggs = [F.max(F.struct("modified_at", "file_id", *payload)).alias("v")]
     if with_versions:
         aggs.append(F.countDistinct("file_id").alias("versions"))
@@ -97,14 +99,25 @@ def unlabelled_quarantine(current: DataFrame) -> DataFrame:
 
 
 def documents(current: DataFrame) -> DataFrame:
-    """Both corpora as one table: corpus, path, id, label (null when unlabelled), text."""
-    lab = labelled_reviews(current).select(
-        F.lit("labelled").alias("corpus"), "path", "id", "stars", "label", F.col("review").alias("text"))
-    unl = unlabelled_reviews(current).select(
-        F.lit("unlabelled").alias("corpus"), "path", "id",
-        F.lit(None).cast("string").alias("stars"), F.lit(None).cast("bigint").alias("label"),
-        F.col("review").alias("text"))
-    return lab.unionByName(unl)
+    """Both corpora as one table: corpus, path, id, stars, label (null when unlabelled), text.
+
+    One pass over the current versions: the path filter is pushed below the
+    version aggregate and the corpus is decided per row, so the listing is
+    scanned and shuffled once for both corpora.
+    """
+    name = file_name("path")
+    is_lab = F.col("path").rlike(LABELLED_PATH)
+    rows = current.where(F.col("path").rlike(r"^(train/(pos|neg)|test)/[^/]+$") & F.col("body").isNotNull())
+    rows = rows.where(~is_lab | name.contains("_"))
+    return rows.select(
+        F.when(is_lab, F.lit("labelled")).otherwise(F.lit("unlabelled")).alias("corpus"),
+        "path",
+        F.when(is_lab, F.substring_index(name, "_", 1))
+        .otherwise(F.regexp_extract(name, r"^[^_.]*", 0)).alias("id"),
+        F.when(is_lab, F.substring_index(F.split_part(name, F.lit("_"), F.lit(2)), ".", 1)).alias("stars"),
+        F.when(is_lab, F.when(F.split_part("path", F.lit("/"), F.lit(2)) == "pos", F.lit(1)).otherwise(F.lit(0)))
+        .cast("bigint").alias("label"),
+        F.col("body").alias("text"))
 
 
 def file_audit(files: DataFrame) -> DataFrame:
