@@ -30,7 +30,7 @@ def libsvm_line(label, indices, weights) -> Column:
     pairs = F.zip_with(F.col(indices) if isinstance(indices, str) else indices,
                        F.col(weights) if isinstance(weights, str) else weights,
                        lambda i, w: F.concat((i + 1).cast("string"), F.lit(":"), six_decimals(w)))
-    return F.concat_ws(" ", lab, F.array_join(pairs, " "))
+    return F.array_join(F.concat(F.array(lab), pairs), " ")
 
 
 def write_libsvm(df: DataFrame, path: str, label: str = "label", indices: str = "indices",
