@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -43,23 +43,36 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("split", split_label(split_bucket("path"))))
 
 
-def logistic_pipeline() -> Pipeline:
-    return Pipeline(stages=feat.feature_stages("review", with_ngrams=False) + [logistic()])
+def featurized(reviews: DataFrame):
+    """Fit the featurizer (IDF over all given labelled reviews) and apply it.
 
+    Returns (featurizer model, rows with label, split and the TF-IDF vector).
+    """
+    featurizer = feat.fit_featurizer(reviews, with_ngrams=False)
+    rows = featurizer.transform(reviews).select("path", "label", "split", "features")
+    return featurizer, rows
 
-def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights of the L2 logistic model on the training reviews' TF-IDF vectors:
-    one row per non-zero bucket weight and one (bucket null) for the intercept."""
-    train = _reviews(spark, tables_dir).where(F.col("split") == "train")
-    model = logistic_pipeline().fit(train)
-    lr = model.stages[-1]
+
+def _weights_frame(spark: SparkSession, lr) -> DataFrame:
     coef = lr.coefficients
-    rows = [(int(i), float(v)) for i, v in zip(coef.indices, coef.values) if v != 0.0] \
-        if hasattr(coef, "indices") else [(int(i), float(v)) for i, v in enumerate(coef.toArray()) if v != 0.0]
+    if hasattr(coef, "indices"):
+        pairs = zip(coef.indices, coef.values)
+    else:
+        pairs = enumerate(coef.toArray())
+    rows = [(int(i), float(v)) for i, v in pairs if v != 0.0]
     rows.append((None, float(lr.intercept)))
     return spark.createDataFrame(rows, "bucket int, weight double")
 
 
+def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the L2 logistic model on the training reviews' TF-IDF vectors
+    (IDF over all labelled reviews): one row per non-zero bucket weight and one
+    (bucket null) for the intercept."""
+    _, rows = featurized(_reviews(spark, tables_dir))
+    lr = logistic().fit(rows.where(F.col("split") == "train"))
+    return _weights_frame(spark, lr)
+
+
 def logistic_fit_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same L2 logistic model on the 50-wide mean word vectors."""
     rows = embedded_labelled(spark, tables_dir).where(F.col("split") == "train")
@@ -70,26 +83,25 @@ def logistic_fit_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate(train: DataFrame, folds: int = 3, seed: int = 123322):
-    """k-fold cross-validation of the logistic pipeline with one parameter candidate.
+    """k-fold cross-validation of the logistic model with one parameter candidate.
 
     Folds come from an md5 bucket of the path (another seed than the hold-out), so
     they do not depend on partitioning. Metric: AUC of the hard 0/1 predictions.
     """
-    pipeline = logistic_pipeline()
-    lr = pipeline.getStages()[-1]
+    lr = logistic()
     grid = ParamGridBuilder().addGrid(lr.regParam, [LOGISTIC_REG]).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label",
                                               metricName="areaUnderROC")
     with_folds = train.withColumn("fold", (split_bucket("path", seed) % folds).cast("int"))
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol="fold")
     return cv.fit(with_folds)
 
 
 def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 3-fold hard-label AUC of the logistic model on the training reviews."""
-    train = _reviews(spark, tables_dir).where(F.col("split") == "train")
-    cvm = cross_validate(train)
+    _, rows = featurized(_reviews(spark, tables_dir))
+    cvm = cross_validate(rows.where(F.col("split") == "train"))
     return spark.createDataFrame([(3, float(cvm.avgMetrics[0]))], "folds int, mean_auc double")
 
 
@@ -101,6 +113,17 @@ def save_model(model, path: str, overwrite: bool = False) -> None:
     writer.save(path)
 
 
+def scoring_model(featurizer: PipelineModel, lr) -> PipelineModel:
+    """One saveable model: tokenizing, stop words, hashing, fitted IDF, classifier."""
+    return PipelineModel(stages=list(featurizer.stages) + [lr])
+
+
+def _score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    prob = vector_to_array("probability")[1]
+    return (model.transform(reviews).select("path", "id", prob.alias("probability"))
+            .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
+
+
 def run_logistic_job(spark: SparkSession, review_files_path: str, output: str) -> tuple[DataFrame, dict]:
     """Featurize, cross-validate on the train split, report hold-out metrics, refit on
     all labelled reviews, save, reload and predict the unlabelled reviews.
@@ -108,19 +131,17 @@ def run_logistic_job(spark: SparkSession, review_files_path: str, output: str) -
     lab = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
     unl = run_ingest_unlabelled(spark, review_files_path, os.path.join(output, "unlabelled"))
     lab = lab.withColumn("label", F.col("label").cast("double")).withColumn("split", split_label(split_bucket("path")))
-    train, test = lab.where(F.col("split") == "train"), lab.where(F.col("split") == "test")
+    featurizer, rows = featurized(lab)
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     cvm = cross_validate(train)
     holdout = cvm.bestModel.transform(test).withColumn("score", vector_to_array("probability")[1])
     auc = metrics.exact_auc(holdout, "score", "label").first()["auc"]
     hard = metrics.hard_label_auc(holdout, "prediction", "label").first()["auc"]
     report = {"cv_mean_hard_auc": float(cvm.avgMetrics[0]), "holdout_roc_auc": auc, "holdout_hard_auc": hard}
-    final = logistic_pipeline().fit(lab)
+    final = scoring_model(featurizer, logistic().fit(rows))
     model_path = os.path.join(output, "model")
     save_model(final, model_path)
-    reloaded = PipelineModel.load(model_path)
-    scored = reloaded.transform(unl).select(
-        "path", "id", vector_to_array("probability")[1].alias("probability"))
-    scored = scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
+    scored = _score(PipelineModel.load(model_path), unl)
     scored.write.mode("overwrite").parquet(os.path.join(output, "predictions_table"))
     stored = spark.read.parquet(os.path.join(output, "predictions_table"))
     write_prediction_file(prediction_lines(stored), os.path.join(output, "predictions.txt"), overwrite=True)
@@ -139,16 +160,14 @@ def model_save_reload_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fit on the training reviews, save with its featurisation, reload in a new
     session and score every unlabelled review."""
     base = work_location(spark, "model_reload")
-    train = _reviews(spark, tables_dir).where(F.col("split") == "train")
-    model = logistic_pipeline().fit(train)
+    featurizer, rows = featurized(_reviews(spark, tables_dir))
+    model = scoring_model(featurizer, logistic().fit(rows.where(F.col("split") == "train")))
     save_model(model, os.path.join(base, "model"))
-    unl = run_ingest_unlabelled(spark, table_path(tables_dir, "review_files"), os.path.join(base, "unlabelled"))
+    run_ingest_unlabelled(spark, table_path(tables_dir, "review_files"), os.path.join(base, "unlabelled"))
     other = spark.newSession()
     reloaded = PipelineModel.load(os.path.join(base, "model"))
-    scored = reloaded.transform(other.read.schema(jsonl.UNLABELLED_SCHEMA).json(os.path.join(base, "unlabelled", "reviews")))
-    prob = vector_to_array("probability")[1]
-    return scored.select("path", prob.alias("probability"),
-                         F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+    unl = other.read.schema(jsonl.UNLABELLED_SCHEMA).json(os.path.join(base, "unlabelled", "reviews"))
+    return _score(reloaded, unl).select("path", "probability", "prediction")
 
 
 # ------------------------------------------------------------------ L1 SVM
