@@ -12,11 +12,13 @@ from reelsense.operators import lexicon_boost as lb
 from reelsense.operators.joins import broadcast_if_small
 from reelsense.plans.corpus import CORPUS_SQL, LEXICON_SQL, documents, labelled, lexicon, review_files
 from reelsense.plans.text_stats import labelled_term_stats
-from reelsense.session import table_path, work_location
+from reelsense.session import ship_by_value, table_path, work_location
 from reelsense.sources.lexicon import (lexicon_table as build_table, parse_lexicon, read_lexicon_lines,
                                        repeats_of, with_repeats)
 from reelsense.sources.review_files import current_versions
 
+ship_by_value()
+
 
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One polarity per case-folded term; the last valid definition wins."""

@@ -63,3 +63,13 @@ def work_location(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python
+    workers, so executors do not need the package installed to run them."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["reelsense"])
