@@ -25,7 +25,10 @@ def mean_word_vectors(docs: DataFrame, vectors: DataFrame, key: str = "path", te
     """
     counts = (docs.select(key, F.explode(terms).alias("term"))
               .groupBy(key, "term").agg(F.count(F.lit(1)).alias("n")))
-    vec = broadcast_if_small(vectors.select("term", F.col("vector").cast(f"array<double>").alias("vector")))
+    # A vector row is ~0.5 kB, so the broadcast bound is kept well below the row
+    # bound of narrow parameter tables.
+    vec = broadcast_if_small(vectors.select("term", F.col("vector").cast("array<double>").alias("vector")),
+                             max_rows=200_000)
     hit = counts.join(vec, "term")
     sums = hit.groupBy(key).agg(
         F.sum("n").alias("known"),

@@ -218,7 +218,12 @@ def lda_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ word vectors
 
-def fit_word2vec(docs: DataFrame, size: int = 50, min_count: int = 0, seed: int = 1, partitions: int = 1):
+def fit_word2vec(docs: DataFrame, size: int = 50, min_count: int = 0, seed: int = 1,
+                 partitions: int | None = None):
+    """Skip-gram Word2Vec. Training is spread over ``partitions`` tasks (default:
+    the cluster's parallelism) instead of MLlib's single default partition."""
+    if partitions is None:
+        partitions = docs.sparkSession.sparkContext.defaultParallelism
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=partitions,
                     inputCol="terms", outputCol="w2v").fit(docs)
 

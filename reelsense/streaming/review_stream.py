@@ -68,7 +68,11 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, chec
     """Start the ingest stream; returns the StreamingQuery."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_part(rf.current_versions(batch), sink_dir, batch_id)
+        # Every delivered version is kept (copies once), so readers can resolve
+        # the winner per path and audit superseded files alike.
+        rows = batch.dropDuplicates(["file_id"]).select(
+            "file_id", "path", "body", "size_bytes", "modified_at", "title_id")
+        _write_part(rows, sink_dir, batch_id)
 
     return _run(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
 
@@ -80,9 +84,10 @@ def ingest_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def ingest_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current files kept out of the corpora, with the audit's reason."""
-    cur = read_sink_versions(spark, sink_dir)
-    return rf.labelled_quarantine(cur).unionByName(rf.unlabelled_quarantine(cur))
+    """Delivered files kept out of the corpora, with the audit's reason."""
+    parts = spark.read.parquet(os.path.join(sink_dir, "parts")).drop("batch")
+    audit = rf.file_audit(parts)
+    return audit.where(~F.col("kept")).select("file_id", "path", F.col("problem").alias("reason"))
 
 
 # ------------------------------------------------------------------ scoring

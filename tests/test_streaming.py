@@ -37,4 +37,4 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark):
     assert got == want
     assert ("labelled", "train/pos/1_9.txt", "1", "9", 1, "second") in got
     quarantined = [r["path"] for r in rs.ingest_quarantine(spark, os.path.join(base, "sink")).collect()]
-    assert quarantined == ["train/pos/noname.txt"]
+    assert sorted(quarantined) == ["train/pos/1_9.txt", "train/pos/1_9.txt", "train/pos/noname.txt"]
