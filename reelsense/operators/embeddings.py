@@ -18,25 +18,27 @@ DEFAULT_DIM = 50
 
 
 def mean_word_vectors(docs: DataFrame, vectors: DataFrame, key: str = "path", terms: str = "terms",
-                      dim: int = DEFAULT_DIM) -> DataFrame:
-    """(key, embedding array<double>, terms bigint, known bigint) for every document.
+                      dim: int = DEFAULT_DIM, carry=()) -> DataFrame:
+    """(key, carry..., embedding array<double>, terms bigint, known bigint) for every document.
 
-    ``vectors`` is (term, vector array<float|double>) with unique terms.
+    ``vectors`` is (term, vector array<float|double>) with unique terms. One pass
+    over the documents: terms are exploded (a document without terms keeps one
+    row with a null term), counted per (document, term), looked up in the
+    broadcast vectors, and summed per document.
     """
-    counts = (docs.select(key, F.explode(terms).alias("term"))
-              .groupBy(key, "term").agg(F.count(F.lit(1)).alias("n")))
+    keys = [key, *carry]
+    counts = (docs.select(*keys, F.explode_outer(terms).alias("term"))
+              .groupBy(*keys, "term").agg(F.count("term").alias("n")))
     # A vector row is ~0.5 kB, so the broadcast bound is kept well below the row
     # bound of narrow parameter tables.
     vec = broadcast_if_small(vectors.select("term", F.col("vector").cast("array<double>").alias("vector")),
                              max_rows=200_000)
-    hit = counts.join(vec, "term")
-    sums = hit.groupBy(key).agg(
-        F.sum("n").alias("known"),
+    hit = counts.join(vec, "term", "left")
+    sums = hit.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("terms"),
+        F.coalesce(F.sum(F.when(F.col("vector").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("known"),
         *[F.sum(F.col("n") * F.col("vector")[i]).alias(f"_d{i}") for i in range(dim)])
-    sized = docs.select(key, F.size(terms).cast("bigint").alias("terms"))
-    out = sized.join(sums, key, "left")
     n = F.col("terms").cast("double")
     emb = F.array(*[F.when(F.col("terms") > 0, F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) / n).otherwise(F.lit(0.0))
                     for i in range(dim)])
-    return out.select(key, emb.alias("embedding"), "terms",
-                      F.coalesce(F.col("known"), F.lit(0)).cast("bigint").alias("known"))
+    return sums.select(*keys, emb.alias("embedding"), "terms", "known")

@@ -26,9 +26,8 @@ def embed_with_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedded_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, split, label, embedding) for every labelled review."""
     docs = labelled(spark, tables_dir)
-    emb = mean_word_vectors(docs, table(spark, tables_dir, "word_vectors"))
-    return (docs.select("path", "label").join(emb, "path")
-            .withColumn("split", split_label(split_bucket("path")))
+    emb = mean_word_vectors(docs, table(spark, tables_dir, "word_vectors"), carry=("label",))
+    return (emb.withColumn("split", split_label(split_bucket("path")))
             .select("path", "split", "label", "embedding"))
 
 
@@ -239,8 +238,7 @@ def run_embed_word2vec(spark: SparkSession, tables_dir: str, output: str) -> Dat
     model = fit_word2vec(docs.select("terms"))
     model.write().overwrite().save(os.path.join(output, "word2vec"))
     vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-    emb = mean_word_vectors(docs, vectors)
-    out = docs.select("path", "label").join(emb, "path")
+    out = mean_word_vectors(docs, vectors, carry=("label",))
     out.write.mode("overwrite").parquet(os.path.join(output, "embeddings"))
     return spark.read.parquet(os.path.join(output, "embeddings"))
 
