@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, NGram, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelsense.functions.stopwords import ENGLISH_STOP_WORDS
 from reelsense.functions.text import TAG_PATTERN, WORD_PATTERN
@@ -44,17 +43,3 @@ def with_sparse_lists(df: DataFrame, vector_col: str = "features") -> DataFrame:
     """Add indices (ascending buckets) and weights from a sparse vector column."""
     idx, val = sparse_parts(vector_col)
     return df.withColumn("indices", idx).withColumn("weights", val)
-
-
-def idf_vector_model(model: PipelineModel):
-    """The fitted IDF stage of a featurizer."""
-    return model.stages[-1]
-
-
-def apply_idf(df: DataFrame, idf_model, tf_col: str = "tf") -> DataFrame:
-    """Weight hashed counts with a previously fitted (saved) IDF, not refitted."""
-    return idf_model.setInputCol(tf_col).setOutputCol("features").transform(df)
-
-
-def empty_if_null(col: str, element_type: str) -> F.Column:
-    return F.coalesce(F.col(col), F.array().cast(f"array<{element_type}>"))

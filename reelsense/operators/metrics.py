@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsense.session import materialize
+
 DEFAULT_RANGES = 256
 
 
@@ -33,6 +35,9 @@ def exact_auc(df: DataFrame, score: str = "score", label: str = "label",
              .groupBy("score")
              .agg(F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
                   F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).cast("bigint").alias("neg")))
+    # One row per distinct score; stored once because both the range bounds and
+    # the ranked pass read it.
+    stats = materialize(stats)
     tagged = _score_ranges(stats, "score", ranges)
     per_range = tagged.groupBy("range").agg(F.sum("neg").alias("range_neg"))
     # One row per range: the running total is over at most `ranges` rows.

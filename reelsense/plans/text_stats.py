@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import tfidf as tf
+from reelsense.session import materialize
 from reelsense.plans.corpus import CORPUS_SQL, documents, labelled, with_bigrams
 
 
@@ -36,8 +37,12 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_term_stats(spark: SparkSession, tables_dir: str):
-    """(labelled docs, per-document term counts, document frequencies, N)."""
-    docs = labelled(spark, tables_dir)
+    """(labelled docs, per-document term counts, document frequencies, N).
+
+    The labelled documents feed both the count N and the term counts, so they
+    are stored once rather than re-derived from the listing for each.
+    """
+    docs = materialize(labelled(spark, tables_dir).select("path", "label", "tokens", "terms"))
     n_docs = tf.row_count(docs)
     counts = tf.term_counts(docs)
     return docs, counts, tf.document_frequency(counts, n_docs), n_docs

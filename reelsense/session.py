@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -73,3 +74,13 @@ def ship_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["reelsense"])
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several steps (for example quantile
+    bounds and the main pass), so it is computed once and lineage stays short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
