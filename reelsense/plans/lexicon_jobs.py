@@ -210,3 +210,39 @@ DOMINANT_TOPIC_SQL = CORPUS_SQL + LEXICON_SQL + """
                CASE WHEN p + q > 0 THEN q * 1.0 / (p + q) ELSE 0.5 END AS share1 FROM s
 )
 SELECT path, share0, share1, CAST(CASE WHEN share0 > share1 THEN 0 ELSE 1 END AS INTEGER) AS topic FROM sh"""
+
+_BOOST_FILES = """
+, bf AS (SELECT path, body FROM cur WHERE body IS NOT NULL AND regexp_matches(path, '^(train|test)/.*\\.txt$'))
+"""
+
+LEXICON_BOOST_FILES_SQL = CORPUS_SQL + LEXICON_SQL + _BOOST_FILES + """
+, toks AS (
+  SELECT DISTINCT path, t AS term FROM (
+    SELECT path, unnest(regexp_extract_all(regexp_replace(lower(body), '<[^<>]*>', ' ', 'g'), '[A-Za-z0-9_]+')) AS t
+    FROM bf)
+), strong AS (
+  SELECT path, string_agg(array_to_string(list_transform(range(repeats), lambda i: term), ' '), ' ' ORDER BY term)
+         AS suffix
+  FROM toks JOIN lexr USING (term) WHERE repeats > 0 GROUP BY path
+)
+SELECT bf.path, CASE WHEN strong.suffix IS NULL THEN bf.body ELSE bf.body || ' ' || strong.suffix END AS boosted
+FROM bf LEFT JOIN strong USING (path)"""
+
+LEXICON_BOOST_LAST_LINE_SQL = CORPUS_SQL + LEXICON_SQL + _BOOST_FILES + r"""
+, lastline AS (
+  SELECT path, regexp_extract(regexp_replace(body, '(\r\n|\r|\n)$', ''), '([^\r\n]*)$', 1) AS line FROM bf
+), words AS (
+  SELECT DISTINCT path, w AS term FROM (
+    SELECT path, unnest(regexp_split_to_array(line, '(<[^\n\r\x{85}\x{2028}\x{2029}]+>|[^A-Za-z0-9_])+')) AS w
+    FROM lastline) WHERE w <> ''
+), rawlex AS (
+  SELECT raw_term AS term, arg_max(ptxt, line_no) AS ptxt FROM lexvalid GROUP BY raw_term
+), rawr AS (
+  SELECT term, CAST(CASE WHEN CAST(ptxt AS DECIMAL(38,18)) < 0.65 THEN 0
+                         WHEN CAST(ptxt AS DECIMAL(38,18)) < 0.70 THEN 2
+                         WHEN CAST(ptxt AS DECIMAL(38,18)) < 0.80 THEN 4
+                         WHEN CAST(ptxt AS DECIMAL(38,18)) < 0.85 THEN 8
+                         WHEN CAST(ptxt AS DECIMAL(38,18)) < 0.90 THEN 16 ELSE 32 END AS INTEGER) AS repeats
+  FROM rawlex
+)
+SELECT words.path, words.term, rawr.repeats FROM words JOIN rawr USING (term) WHERE rawr.repeats > 0"""

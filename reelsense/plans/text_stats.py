@@ -220,3 +220,11 @@ TOP_TERMS_BY_LABEL_SQL = CORPUS_SQL + """
   SELECT *, row_number() OVER (PARTITION BY label ORDER BY total_tfidf DESC, term ASC) AS rank FROM totals
 )
 SELECT label, CAST(rank AS INTEGER) AS rank, term, total_tfidf, documents FROM ranked WHERE rank <= 20"""
+
+# Greedy markup removal in DuckDB: RE2's '.' also crosses \r, U+0085, U+2028 and
+# U+2029, so the span is spelled out to stop at every line break.
+TOKENIZE_GREEDY_SQL = CORPUS_SQL + r"""
+SELECT corpus, path,
+       regexp_extract_all(regexp_replace(lower(coalesce(text, '')), '<[^\n\r\x{85}\x{2028}\x{2029}]*>', ' ', 'g'),
+                          '[A-Za-z0-9_]+') AS tokens
+FROM docs"""
