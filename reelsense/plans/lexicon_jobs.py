@@ -58,39 +58,52 @@ def boosted_term_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per corpus: documents, documents the lexicon touches, matched and added tokens."""
-    docs = documents(spark, tables_dir)
-    per_doc = (lb.lexicon_match(docs, lexicon(spark, tables_dir))
-               .groupBy("corpus", "path").agg(F.sum("occurrences").alias("m"), F.sum("repeats").alias("a")))
-    totals = docs.groupBy("corpus").agg(F.count(F.lit(1)).alias("documents"))
-    matched = per_doc.groupBy("corpus").agg(F.count(F.lit(1)).alias("matched_documents"),
-                                            F.sum("m").alias("matched_tokens"), F.sum("a").alias("added_tokens"))
+    """Per corpus: documents, documents the lexicon touches, matched and added tokens.
+
+    One pass: tokens are exploded with a placeholder row for token-free
+    documents, matched against the broadcast lexicon, summed per document, then
+    per corpus.
+    """
+    docs = documents(spark, tables_dir).select("corpus", "path", "tokens")
+    lex = broadcast_if_small(lexicon(spark, tables_dir).select("term", "repeats"))
+    occ = (docs.select("corpus", "path", F.explode_outer("tokens").alias("term"))
+           .join(lex, "term", "left")
+           # Unmatched tokens fold into one null-term group per document map-side.
+           .withColumn("term", F.when(F.col("repeats").isNotNull(), F.col("term")))
+           .groupBy("corpus", "path", "term")
+           .agg(F.count("repeats").alias("occ"), F.first("repeats").alias("repeats")))
+    per_doc = occ.groupBy("corpus", "path").agg(
+        F.sum("occ").alias("m"), F.sum(F.when(F.col("occ") > 0, F.col("repeats"))).alias("a"))
+    per_corpus = per_doc.groupBy("corpus").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(F.col("m") > 0).alias("matched_documents"),
+        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("matched_tokens"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("added_tokens"))
     corpora = spark.createDataFrame([("labelled",), ("unlabelled",)], "corpus string")
-    out = corpora.join(totals, "corpus", "left").join(matched, "corpus", "left")
+    out = corpora.join(per_corpus, "corpus", "left")
     z = F.lit(0).cast("bigint")
     return out.select(
         "corpus",
         F.coalesce("documents", z).alias("documents"),
         F.coalesce("matched_documents", z).alias("matched_documents"),
-        F.coalesce("matched_tokens", z).cast("bigint").alias("matched_tokens"),
-        F.coalesce("added_tokens", z).cast("bigint").alias("added_tokens"),
-        F.when(F.col("documents") > 0, F.coalesce("matched_documents", z) / F.col("documents")).alias("coverage"))
+        F.coalesce("matched_tokens", z).alias("matched_tokens"),
+        F.coalesce("added_tokens", z).alias("added_tokens"),
+        F.when(F.col("documents") > 0, F.col("matched_documents") / F.col("documents")).alias("coverage"))
 
 
 def dominant_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-topic mixture per labelled review from lexicon polarity (positive vs
-    negative token shares) mapped to its dominant topic; a tie gives topic 1."""
-    docs = labelled(spark, tables_dir)
+    negative token shares) mapped to its dominant topic; a tie gives topic 1.
+    One pass over the documents; token-free documents keep a placeholder row."""
+    docs = labelled(spark, tables_dir).select("path", "tokens")
     lex = broadcast_if_small(lexicon(spark, tables_dir).select("term", "polarity"))
-    pq = (docs.select("path", F.explode("tokens").alias("term")).join(lex, "term")
+    pq = (docs.select("path", F.explode_outer("tokens").alias("term")).join(lex, "term", "left")
           .groupBy("path").agg(F.count_if(F.col("polarity") > 0).alias("p"),
                                F.count_if(F.col("polarity") < 0).alias("q")))
-    out = docs.select("path").join(pq, "path", "left")
-    p, q = F.coalesce("p", F.lit(0)).cast("double"), F.coalesce("q", F.lit(0)).cast("double")
+    p, q = F.col("p").cast("double"), F.col("q").cast("double")
     share0 = F.when(p + q > 0, p / (p + q)).otherwise(F.lit(0.5))
     share1 = F.when(p + q > 0, q / (p + q)).otherwise(F.lit(0.5))
-    return out.select("path", share0.alias("share0"), share1.alias("share1"),
-                      F.when(share0 > share1, 0).otherwise(1).cast("int").alias("topic"))
+    return pq.select("path", share0.alias("share0"), share1.alias("share1"),
+                     F.when(share0 > share1, 0).otherwise(1).cast("int").alias("topic"))
 
 
 BOOST_FILE_PATH = r"^(train|test)/.*\.txt$"

@@ -117,7 +117,8 @@ def documents(current: DataFrame) -> DataFrame:
         F.when(is_lab, F.substring_index(F.split_part(name, F.lit("_"), F.lit(2)), ".", 1)).alias("stars"),
         F.when(is_lab, F.when(F.split_part("path", F.lit("/"), F.lit(2)) == "pos", F.lit(1)).otherwise(F.lit(0)))
         .cast("bigint").alias("label"),
-        F.col("body").alias("text"))
+        F.col("body").alias("text"),
+        *([F.col("title_id")] if "title_id" in current.columns else []))
 
 
 def file_audit(files: DataFrame) -> DataFrame:
