@@ -76,11 +76,16 @@ def last_line(text) -> F.Column:
     return F.regexp_extract(closed, r"([^\r\n]*)\z", 1)
 
 
-# Literal word splitting of the line-by-line boost: a greedy markup span or any
-# non-word character separates words; case is kept.
-LITERAL_SPLIT = r"(<.+>|\W|[.,?:;!()])+"
+# Literal word splitting of the line-by-line boost: a greedy markup span ('<' to
+# the last '>' of the line) or any run of non-word characters separates words;
+# case is kept. The markup spans are replaced first and the rest is split on a
+# character class, which is the same split without a repeated regex group
+# (Java evaluates repeated groups recursively, which overflows on long runs).
+GREEDY_SPAN = r"<.+>"
+NON_WORD_RUN = r"\W+"
 
 
 def literal_words(line) -> F.Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.filter(F.array_distinct(F.split(c, LITERAL_SPLIT)), lambda w: w != "")
+    pieces = F.split(F.regexp_replace(c, GREEDY_SPAN, " "), NON_WORD_RUN)
+    return F.filter(F.array_distinct(pieces), lambda w: w != "")

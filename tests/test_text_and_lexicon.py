@@ -115,3 +115,11 @@ def test_bucket_counts_sum_to_term_count(spark):
     sums = {r["path"]: r["s"] for r in tf.bucket_counts(docs, "path").groupBy("path")
             .agg(F.sum("count").alias("s")).collect()}
     assert sums == {"a": 4, "c": 7}
+
+
+def test_long_separator_runs_do_not_overflow(spark):
+    text = "good" + "!" * 200_000 + " <b>" + "x" * 1000 + "</b> end"
+    df = spark.createDataFrame([(text,)], "body string")
+    row = df.select(tokenize("body").alias("t"), lb.literal_words(lb.last_line("body")).alias("w")).first()
+    assert row["t"] == ["good", "b", "x" * 1000, "b", "end"]
+    assert sorted(row["w"]) == ["end", "good"]
