@@ -121,5 +121,5 @@ def test_long_separator_runs_do_not_overflow(spark):
     text = "good" + "!" * 200_000 + " <b>" + "x" * 1000 + "</b> end"
     df = spark.createDataFrame([(text,)], "body string")
     row = df.select(tokenize("body").alias("t"), lb.literal_words(lb.last_line("body")).alias("w")).first()
-    assert row["t"] == ["good", "b", "x" * 1000, "b", "end"]
+    assert row["t"] == ["good", "x" * 1000, "end"]
     assert sorted(row["w"]) == ["end", "good"]
