@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelsense.plans import training as tr
@@ -46,3 +47,20 @@ def test_logistic_fit_reaches_the_optimum(spark, data_root):
     for bucket, w in exact_w.items():
         assert abs(got.get(bucket, 0.0) - w) <= max(1e-3 * abs(w), 1e-6), bucket
     assert set(got) - {None} <= set(exact_w)
+
+
+def test_reloaded_model_scores_identically(spark, data_root, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    tables = os.path.join(data_root, "sf0.001")
+    reviews = tr._reviews(spark, tables)
+    featurizer, rows = tr.featurized(reviews)
+    model = tr.scoring_model(featurizer, tr.logistic().fit(rows.where(F.col("split") == "train")))
+    target = str(tmp_path / "model")
+    tr.save_model(model, target)
+    with pytest.raises(Exception, match="already exists"):
+        tr.save_model(model, target)
+    reloaded = PipelineModel.load(target)
+    a = {r["path"]: r["probability"] for r in tr._score(model, reviews).collect()}
+    b = {r["path"]: r["probability"] for r in tr._score(reloaded, reviews).collect()}
+    assert a == b
