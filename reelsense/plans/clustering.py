@@ -14,6 +14,7 @@ from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import kmeans as km
 from reelsense.operators import metrics
 from reelsense.operators.embeddings import mean_word_vectors
+from reelsense.operators.sql_views import AGREEING_SQL, sql_over
 from reelsense.plans.corpus import CORPUS_SQL, labelled, table
 from reelsense.session import work_location
 
@@ -55,9 +56,9 @@ def agreement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_agreeing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled reviews whose assigned cluster equals their class label."""
-    return (kmeans_assign_fixed(spark, tables_dir).where(F.col("cluster") == F.col("label"))
-            .select("path", "split", "label", "cluster"))
+    """Labelled reviews whose assigned cluster equals their class label, selected
+    with SQL over the assignments registered as a view."""
+    return sql_over(kmeans_assign_fixed(spark, tables_dir), AGREEING_SQL)
 
 
 def _lloyd_result(spark: SparkSession, tables_dir: str):
