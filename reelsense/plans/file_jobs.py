@@ -67,6 +67,8 @@ def review_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- JSON-lines export
 
 def run_jsonl_scan(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
+    """Valid records of an export; invalid lines (line_id, raw line, reason) go to
+    ``output``/quarantine."""
     valid, bad = jsonl.scan_review_export(spark.read.parquet(lines_path))
     bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     return valid
@@ -74,16 +76,21 @@ def run_jsonl_scan(spark: SparkSession, lines_path: str, output: str) -> DataFra
 
 def jsonl_review_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records of the JSON-lines export, decoded with a declared shape."""
-    valid, _ = jsonl.scan_review_export(table(spark, tables_dir, "review_jsonl"))
-    return valid
+    return run_jsonl_scan(spark, table_path(tables_dir, "review_jsonl"), work_location(spark, "jsonl_scan"))
 
 
 # ---------------------------------------------------------------- LIBSVM
 
+def run_libsvm_scan(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
+    """Valid LIBSVM rows; invalid lines (line_id, raw line, reason) go to ``output``/quarantine."""
+    valid, bad = libsvm.scan_libsvm(spark.read.parquet(lines_path))
+    bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
+    return valid
+
+
 def libsvm_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid LIBSVM lines as (line_id, label, zero-based indices, values), width 262,144."""
-    valid, _ = libsvm.scan_libsvm(table(spark, tables_dir, "svm_lines"))
-    return valid
+    return run_libsvm_scan(spark, table_path(tables_dir, "svm_lines"), work_location(spark, "libsvm_scan"))
 
 
 # ---------------------------------------------------------------- featurising

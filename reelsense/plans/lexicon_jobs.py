@@ -20,9 +20,18 @@ from reelsense.sources.review_files import current_versions
 ship_by_value()
 
 
+def run_lexicon_table(spark: SparkSession, lexicon_path: str, output: str) -> DataFrame:
+    """Parse lexicon lines; malformed lines (line_no, line, reason) go to
+    ``output``/quarantine. A missing lexicon fails the job."""
+    valid, bad = parse_lexicon(read_lexicon_lines(spark, lexicon_path))
+    bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
+    return with_repeats(build_table(valid, "term"))
+
+
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One polarity per case-folded term; the last valid definition wins."""
-    return lexicon(spark, tables_dir).select("term", "polarity", "line_no")
+    table = run_lexicon_table(spark, table_path(tables_dir, "lexicon_lines"), work_location(spark, "lexicon"))
+    return table.select("term", "polarity", "line_no")
 
 
 def lexicon_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
