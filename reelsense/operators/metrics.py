@@ -28,8 +28,14 @@ def _score_ranges(stats: DataFrame, score: str, ranges: int) -> DataFrame:
 
 
 def exact_auc(df: DataFrame, score: str = "score", label: str = "label",
-              ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """One row (auc, positives, negatives); auc is null when a class is missing."""
+              ranges: int | None = None) -> DataFrame:
+    """One row (auc, positives, negatives); auc is null when a class is missing.
+
+    ``ranges`` defaults to the larger of 256 and the shuffle partition count, so
+    each range's window stays a small slice of the distinct scores.
+    """
+    if ranges is None:
+        ranges = max(DEFAULT_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     s = F.col(score).cast("double")
     stats = (df.select(s.alias("score"), F.col(label).cast("double").alias("label"))
              .groupBy("score")

@@ -105,13 +105,15 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("corpus", F.coalesce("approx_distinct_terms", F.lit(0.0)).alias("approx_distinct_terms")))
 
 
-def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20, salts: int = 64) -> DataFrame:
+def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20, salts: int | None = None) -> DataFrame:
     """The k terms with the largest total TF-IDF per label, ties by term.
 
     Two-stage top-k: totals are ranked within (label, hash(term) % salts)
     groups first, so no task ranks a label's whole vocabulary; only
     salts * k candidates per label reach the final ranking.
     """
+    if salts is None:
+        salts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs, counts, df, _ = labelled_term_stats(spark, tables_dir)
     weights = tf.term_tfidf(counts, df).join(docs.select("path", "label"), "path")
     totals = weights.groupBy("label", "term").agg(F.sum("tfidf").alias("total_tfidf"),
