@@ -39,6 +39,15 @@ def run_ingest_unlabelled(spark: SparkSession, review_files_path: str, output: s
     return jsonl.read_jsonl(spark, os.path.join(output, "reviews"), jsonl.UNLABELLED_SCHEMA)
 
 
+def run_ingest_folder(spark: SparkSession, root: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Raw review folders (``train/pos``, ``train/neg``, ``test`` under ``root``) ->
+    labelled and unlabelled JSON lines under ``output``; returns both corpora."""
+    listing = os.path.join(output, "listing")
+    rf.read_review_folder(spark, root).write.mode("overwrite").parquet(listing)
+    return (run_ingest_labelled(spark, listing, os.path.join(output, "labelled")),
+            run_ingest_unlabelled(spark, listing, os.path.join(output, "unlabelled")))
+
+
 def ingest_labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per current labelled file: path, id, stars, label, review."""
     return run_ingest_labelled(spark, table_path(tables_dir, "review_files"),

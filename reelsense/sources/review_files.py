@@ -31,6 +31,30 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A listing (file_id, path, body, size_bytes, modified_at, landed_at, title_id)
+    built from a folder tree of review files, one row per file.
+
+    Each file is read whole as UTF-8 text; ``path`` is relative to ``root``. The
+    delivery id is a hash of the full file location and modification time, so a
+    rewritten file counts as a new version. Spark's text source skips zero-byte
+    files and names starting with '_' or '.'.
+    """
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+             .select("value", "_metadata.file_path", "_metadata.file_modification_time"))
+    marker = root.rstrip("/") + "/"
+    start = F.instr("file_path", F.lit(marker)) + F.lit(len(marker))
+    return files.select(
+        F.xxhash64("file_path", "file_modification_time").alias("file_id"),
+        F.substring("file_path", start, F.lit(1 << 30)).alias("path"),
+        F.col("value").alias("body"),
+        F.octet_length("value").cast("bigint").alias("size_bytes"),
+        F.col("file_modification_time").alias("modified_at"),
+        F.col("file_modification_time").alias("landed_at"),
+        F.lit(None).cast("bigint").alias("title_id"),
+    )
+
+
 def current_versions(files: DataFrame, with_versions: bool = False,
                      payload=("body", "size_bytes", "title_id")) -> DataFrame:
     """One row per path: its winning version (latest modified_at, then larger file_id).

@@ -98,3 +98,26 @@ def test_prediction_file_sorted_and_single(spark):
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as f:
         assert f.read().splitlines() == ["00007 0", "00042 0", "00042 1"]
+
+
+def test_ingest_from_raw_folders(spark):
+    from reelsense.plans.file_jobs import run_ingest_folder
+
+    root = tempfile.mkdtemp(prefix="reviews-")
+    files = {
+        "train/pos/7_10.txt": "Great film, loved it.",
+        "train/neg/7_2.txt": "Dull <br />plot.",
+        "train/neg/123.txt": "no separator in the name",
+        "train/unsup/9_0.txt": "unlabelled extra",
+        "test/00042.txt": "Café naïve",
+        "test/00043_7": "no extension",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w", encoding="utf-8") as f:
+            f.write(text)
+    lab, unl = run_ingest_folder(spark, root, tempfile.mkdtemp(prefix="ingest-"))
+    got = {r["path"]: (r["id"], r["stars"], r["label"], r["review"]) for r in lab.collect()}
+    assert got == {"train/pos/7_10.txt": ("7", "10", 1, "Great film, loved it."),
+                   "train/neg/7_2.txt": ("7", "2", 0, "Dull <br />plot.")}
+    assert {r["path"]: r["id"] for r in unl.collect()} == {"test/00042.txt": "00042", "test/00043_7": "00043"}
