@@ -34,10 +34,15 @@ def row_count(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
-def term_counts(docs: DataFrame, key: str = "path", terms: str = "terms") -> DataFrame:
-    """(key, term, tf): occurrences of each distinct term per document."""
-    return (docs.select(key, F.explode(terms).alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+def term_counts(docs: DataFrame, key="path", terms: str = "terms") -> DataFrame:
+    """(key..., term, tf): occurrences of each distinct term per document.
+
+    ``key`` may be a list: columns functionally dependent on the document (such
+    as its label) ride along instead of being joined back later.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return (docs.select(*keys, F.explode(terms).alias("term"))
+            .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def document_frequency(counts: DataFrame, n_docs) -> DataFrame:

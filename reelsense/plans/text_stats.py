@@ -114,8 +114,8 @@ def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20, salts:
     """
     if salts is None:
         salts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    docs, counts, df, _ = labelled_term_stats(spark, tables_dir)
-    weights = tf.term_tfidf(counts, df).join(docs.select("path", "label"), "path")
+    docs, _, df, _ = labelled_term_stats(spark, tables_dir)
+    weights = tf.term_tfidf(tf.term_counts(docs, ["path", "label"]), df)
     totals = weights.groupBy("label", "term").agg(F.sum("tfidf").alias("total_tfidf"),
                                                    F.count(F.lit(1)).alias("documents"))
     order = [F.col("total_tfidf").desc(), F.col("term").asc()]
