@@ -131,15 +131,28 @@ def boosted_files(files: DataFrame, lex: DataFrame) -> DataFrame:
     return lb.boost_text(cand, lex, key="path", text="body")
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    """The fully qualified form of ``root`` under the cluster's default file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString()
+
+
 def _write_files(rows, root):
     """Write each (path, boosted) row as the file root/path (run inside executors)."""
     import pandas as pd
     import pyarrow.fs as pafs
 
-    fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+    if root.startswith("file:"):
+        fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+    else:
+        fs, base = pafs.FileSystem.from_uri(root)
     for batch in rows:
         out = []
         for path, text in zip(batch["path"], batch["boosted"]):
+            if path.startswith("/") or ".." in path.split("/"):
+                raise ValueError(f"refusing to write outside the output root: {path!r}")
             target = f"{base.rstrip('/')}/{path}"
             fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
             data = text.encode("utf-8")
@@ -158,7 +171,8 @@ def run_lexicon_boost_files(spark: SparkSession, review_files_path: str, lexicon
     valid, _ = parse_lexicon(read_lexicon_lines(spark, lexicon_path))
     lex = with_repeats(build_table(valid, "term"))
     boosted = boosted_files(files, lex)
-    written = boosted.mapInPandas(lambda it: _write_files(it, output_root), "path string, bytes long")
+    root = _qualified(spark, output_root)
+    written = boosted.mapInPandas(lambda it: _write_files(it, root), "path string, bytes long")
     written.write.mode("overwrite").parquet(os.path.join(output_root, "_manifest"))
     return boosted
 
