@@ -113,3 +113,19 @@ def test_lloyd_centres_are_means_of_their_rows(spark, tables):
     by = {(r["cluster"], r["dim"]): r["value"] for r in long_form}
     for r in res:
         assert [by[(r["cluster"], d)] for d in range(50)] == list(r["center"])
+
+
+def test_boosted_files_are_written_under_the_new_root(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "boosted")
+    rows = lexicon_jobs.run_lexicon_boost_files(
+        spark, os.path.join(tables, "review_files.parquet"), os.path.join(tables, "lexicon_lines.parquet"), root)
+    expected = {r["path"]: r["boosted"] for r in rows.collect()}
+    written = {}
+    for path in glob.glob(os.path.join(root, "**", "*.txt"), recursive=True):
+        with open(path, encoding="utf-8", newline="") as f:
+            written[os.path.relpath(path, root)] = f.read()
+    assert written == expected
+    again = lexicon_jobs.run_lexicon_boost_files(
+        spark, os.path.join(tables, "review_files.parquet"), os.path.join(tables, "lexicon_lines.parquet"), root)
+    assert {r["path"]: r["boosted"] for r in again.collect()} == expected
