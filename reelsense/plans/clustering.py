@@ -162,23 +162,30 @@ def gmm_embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 LDA_VOCABULARY = 1 << 18
 
 
-def _term_count_vectors(spark: SparkSession, tables_dir: str, vocab: int = LDA_VOCABULARY):
+def _term_count_vectors(spark: SparkSession, tables_dir: str, vocab: int = LDA_VOCABULARY, with_model: bool = False):
+    """Term-count vectors over a vocabulary learned from the training reviews
+    (at most ``vocab`` most frequent terms, so the topic matrix stays bounded)."""
     docs = labelled(spark, tables_dir).withColumn("split", split_label(split_bucket("path")))
     cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab).fit(
         docs.where(F.col("split") == "train"))
-    return cv.transform(docs).select("path", "split", "label", "features")
+    rows = cv.transform(docs).select("path", "split", "label", "features")
+    return (cv, rows) if with_model else rows
 
 
 def fit_lda(train: DataFrame, k: int = 2, max_iter: int = 50, seed: int = 2):
     return LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(train)
 
 
-def lda_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-topic LDA (50 iterations) on training term counts: top terms per topic."""
-    rows = _term_count_vectors(spark, tables_dir)
+def lda_fit(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Two-topic LDA (50 iterations) on training term counts: the ``top`` terms of
+    each topic with their weights, rank 1 first."""
+    cv, rows = _term_count_vectors(spark, tables_dir, with_model=True)
     model = fit_lda(rows.where(F.col("split") == "train"))
-    return model.describeTopics(10).select(
-        F.col("topic").cast("int"), F.col("termIndices").alias("term_indices"), F.col("termWeights").alias("term_weights"))
+    # k topics x ``top`` terms: a bounded model summary, labelled on the driver.
+    rows_out = [(int(r["topic"]), rank + 1, cv.vocabulary[i], float(w))
+                for r in model.describeTopics(top).collect()
+                for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
+    return spark.createDataFrame(rows_out, "topic int, rank int, term string, weight double")
 
 
 def lda_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
