@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsense.plans import clustering, file_jobs, lexicon_jobs, scoring, text_stats
 from reelsense.plans.text_stats import REMOVE_STOP_WORDS_SQL
+from reelsense.functions.text import remove_stop_words, tokenize
 from tests.compare import duck
 
 
@@ -129,3 +130,29 @@ def test_boosted_files_are_written_under_the_new_root(spark, data_root, tmp_path
     again = lexicon_jobs.run_lexicon_boost_files(
         spark, os.path.join(tables, "review_files.parquet"), os.path.join(tables, "lexicon_lines.parquet"), root)
     assert {r["path"]: r["boosted"] for r in again.collect()} == expected
+
+
+def test_jsonl_features_match_recomputed_idf(spark, tables):
+    feats = file_jobs.featurize_jsonl_tfidf(spark, tables).collect()
+    valid = file_jobs.jsonl_review_scan(spark, tables).where(F.col("label").isNotNull())
+    docs = valid.select("line_id", tokenize("review").alias("tokens")).withColumn(
+        "terms", remove_stop_words("tokens"))
+    counts = {}
+    for r in tf_bucket_counts(docs).collect():
+        counts.setdefault(r["line_id"], {})[r["bucket"]] = r["count"]
+    n = valid.count()
+    df = {}
+    for per in counts.values():
+        for b in per:
+            df[b] = df.get(b, 0) + 1
+    assert len(feats) == n
+    for r in feats:
+        per = counts.get(r["line_id"], {})
+        assert list(r["indices"]) == sorted(per)
+        for b, w in zip(r["indices"], r["weights"]):
+            assert math.isclose(w, per[b] * math.log((n + 1) / (df[b] + 1)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def tf_bucket_counts(docs):
+    from reelsense.operators.tfidf import bucket_counts
+    return bucket_counts(docs, "line_id")
