@@ -14,6 +14,7 @@ from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import kmeans as km
 from reelsense.operators import metrics
 from reelsense.operators.embeddings import mean_word_vectors
+from reelsense.operators.mixture import assign_components
 from reelsense.operators.sql_views import AGREEING_SQL, sql_over
 from reelsense.plans.corpus import CORPUS_SQL, labelled, table
 from reelsense.session import work_location
@@ -135,21 +136,25 @@ def gmm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "component int, weight double, mean array<double>")
 
 
+def gmm_posteriors(rows: DataFrame, model: GaussianMixtureModel) -> DataFrame:
+    """Exact log-space posteriors of ``rows`` under a fitted mixture."""
+    gauss = model.gaussiansDF.collect()
+    return assign_components(rows, list(model.weights), [g["mean"].toArray() for g in gauss],
+                             [g["cov"].toArray() for g in gauss])
+
+
 def gmm_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posterior component probabilities and most likely component of each labelled review."""
     rows = embedded_labelled(spark, tables_dir)
     model = fit_gmm(rows.where(F.col("split") == "train"))
-    out = model.transform(_vectors(rows))
-    return out.select("path", "split", "label", vector_to_array("probability").alias("probability"),
-                      F.col("prediction").cast("int").alias("cluster"))
+    return gmm_posteriors(rows, model).select("path", "split", "label", "probability", "cluster")
 
 
 def run_gmm_job(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     rows = embedded_labelled(spark, tables_dir)
     model = fit_gmm(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(os.path.join(output, "gmm_model"))
-    out = model.transform(_vectors(rows)).withColumn("cluster", F.col("prediction").cast("int"))
-    return metrics.cluster_accuracy(out)
+    return metrics.cluster_accuracy(gmm_posteriors(rows, model))
 
 
 def gmm_embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
