@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, LDA
 from pyspark.ml.feature import CountVectorizer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -92,8 +93,18 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("embedding"))
 
 
+def _fit_on_stored(estimator, data: DataFrame):
+    """Fit an iterative estimator on a stored copy of its input columns, so its
+    passes read the vectors instead of re-deriving them from the reviews."""
+    stored = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(stored)
+    finally:
+        stored.unpersist()
+
+
 def fit_kmeans(train: DataFrame, k: int = 2, seed: int = 2):
-    return KMeans(k=k, seed=seed, featuresCol="features").fit(_vectors(train))
+    return _fit_on_stored(KMeans(k=k, seed=seed, featuresCol="features"), _vectors(train).select("features"))
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +135,7 @@ def kmeans_embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_gmm(train: DataFrame, k: int = 2, seed: int = 2) -> GaussianMixtureModel:
-    return GaussianMixture(k=k, seed=seed, featuresCol="features").fit(_vectors(train))
+    return _fit_on_stored(GaussianMixture(k=k, seed=seed, featuresCol="features"), _vectors(train).select("features"))
 
 
 def gmm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +189,8 @@ def _term_count_vectors(spark: SparkSession, tables_dir: str, vocab: int = LDA_V
 
 
 def fit_lda(train: DataFrame, k: int = 2, max_iter: int = 50, seed: int = 2):
-    return LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(train)
+    return _fit_on_stored(LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features"),
+                          train.select("features"))
 
 
 def lda_fit(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
