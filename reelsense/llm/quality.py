@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelsense.llm.tables import read, running_totals, stored, text_hash
 from reelsense.llm.words import WORD_BYTES, WordHasher, mix
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 MAX_TARGETS = 20_000  # labelled good documents that make up the target model
 REPEAT = np.uint64(1)  # stands for a word that repeats the one before it
 
@@ -87,8 +87,8 @@ def _scorer(ratios: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         hasher = WordHasher()
         for b in batches:
             bucket, owner = text_buckets(_texts(b["body"]), hasher)
-            total = np.bincount(owner, ratios[bucket], minlength=b.num_rows)
-            yield pa.RecordBatch.from_arrays([b["doc_id"], b["text_hash"], pa.array(total)],
+            total = np.bincount(owner, ratios[bucket], minlength=b.num_rows).astype(float)
+            yield pa.RecordBatch.from_arrays([b["doc_id"], b["text_hash"], pa.array(total, pa.float64())],
                                              names=["doc_id", "text_hash", "log_ratio"])
     return score
 

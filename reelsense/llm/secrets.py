@@ -89,6 +89,10 @@ def linked_parts(found: DataFrame) -> DataFrame:
             .groupBy("doc_id", "text_hash").agg(F.collect_list("part").alias("linked")))
 
 
+def _number(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def _text(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -105,9 +109,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     linked = linked_parts(found).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
     both = found.join(linked, found["doc_id"].eqNullSafe(F.col("_doc")) & (found["text_hash"] == F.col("_hash")), "left")
     more = F.coalesce("linked", F.array().cast(linked.schema["linked"].dataType))
-    count = {k: F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long")
-             for i, k in enumerate(KINDS[:3])}
-    return both.select("doc_id", *(c.alias(f"n_{k}") for k, c in count.items()),
+    return both.select("doc_id", *(_number("base", k).alias(f"n_{k}") for k in KINDS[:3]),
                        F.sha2(_text(F.col("base")), 256).alias("base_sha256"),
                        _text(F.sort_array(F.concat("base", more))).alias("spans"),
                        F.size(more).cast("long").alias("n_linked"))
