@@ -33,8 +33,8 @@ from reelsense.llm.words import BASE, mix
 WINDOW = 50
 ANCHOR = 16  # bytes hashed for an anchor
 PART_BYTES = 4 << 20
-BUCKET_BYTES = 64 << 20  # of documents, whose anchors meet in one bucket
-SORTED_BYTES = 2 << 20  # of cut-out strings in one suffix array
+BUCKET_BYTES = 8 << 20  # of documents, whose anchors meet in one bucket
+SORTED_BYTES = 1 << 20  # of cut-out strings in one suffix array
 NO_ID = 2**63 - 1  # documents without an id come last
 
 MESSAGE = "bucket long, part long, kind string, hashes binary, lengths binary, owners binary, bytes binary"
@@ -154,6 +154,23 @@ class SharedCuts(NamedTuple):
     at: np.ndarray  # where each bucket's strings begin
 
 
+def _different(data: np.ndarray, anchor: np.ndarray, start: np.ndarray, count: np.ndarray,
+               owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each string among the different ones, which are ordered by anchor, and
+    where the smallest owner of each has it. Equal strings agree in anchor, length and hash."""
+    powers = np.full(len(data) + 1, BASE, np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[:-1])))
+    whole = mix((sums[start + count + WINDOW - 1] - sums[start]) * powers[len(data) - start] + count.astype(np.uint64))
+    order = np.lexsort((owner, whole, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (whole[order[1:]] != whole[order[:-1]])
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return which, order[new]
+
+
 def _shared_cuts(part: Part, answers: pa.Table, buckets: int) -> SharedCuts:
     cuts = part.cuts()
     anchors, _, at = _sorted_anchors(cuts, part.ids, buckets)
@@ -164,21 +181,12 @@ def _shared_cuts(part: Part, answers: pa.Table, buckets: int) -> SharedCuts:
     known = np.sort(anchors[shared])
     place = np.minimum(np.searchsorted(known, cuts.anchor), max(0, len(known) - 1))
     cuts = Cuts(*(c[known[place] == cuts.anchor] if len(known) else c[:0] for c in cuts))
-    # equal strings: same bucket and anchor, same length, same hash of all bytes
-    powers = np.full(len(part.bytes) + 1, BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((part.bytes + np.uint64(1)) * powers[:-1])))
-    whole = mix((sums[cuts.start + cuts.count + WINDOW - 1] - sums[cuts.start]) * powers[len(part.bytes) - cuts.start])
-    bucket = _bucket(cuts.anchor, buckets)
-    order = np.lexsort((cuts.doc, whole, cuts.count, cuts.anchor, bucket))
-    new = np.ones(len(order), bool)
-    keys = np.stack((cuts.anchor, cuts.count.astype(np.uint64), whole))[:, order]
-    new[1:] = (keys[:, 1:] != keys[:, :-1]).any(0)
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    first = order[new]
-    return SharedCuts(cuts, which, first, np.searchsorted(bucket[first], np.arange(buckets + 1)))
+    which, first = _different(part.bytes, cuts.anchor, cuts.start, cuts.count, cuts.doc)
+    bucket = _bucket(cuts.anchor[first], buckets)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return SharedCuts(cuts, place[which], first[order], np.searchsorted(bucket[order], np.arange(buckets + 1)))
 
 
 def _gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -234,9 +242,12 @@ def _mark_repeats(table: pa.Table) -> pa.Table:
     owner, data = (np.concatenate(_column(table, n, k)) for n, k in (("owners", np.int64), ("bytes", np.uint8)))
     length = count + WINDOW - 1
     begin = np.cumsum(length) - length
-    order = np.argsort(anchor, kind="stable")
+    which, best = _different(data, anchor, begin, count, owner)
     marks = np.zeros(len(anchor), np.uint64)
-    edges = np.append(np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0)), len(order))
+    # a string that is alone with its anchor has no window in common with another one
+    same = anchor[best[1:]] == anchor[best[:-1]]
+    order = best[np.append(False, same) | np.append(same, False)]
+    edges = np.flatnonzero(np.append(np.diff(anchor[order], prepend=anchor[order[:1]] + np.uint64(1)) != 0, True))
     total = np.concatenate(([0], np.cumsum(length[order])))
     at = 0
     while at < len(edges) - 1:  # strings of one anchor stay together
@@ -248,6 +259,8 @@ def _mark_repeats(table: pa.Table) -> pa.Table:
         head = np.cumsum(count[chosen]) - count[chosen]
         bit = np.arange(len(late)) - np.repeat(head, count[chosen])
         marks[chosen] = np.add.reduceat(late << bit.astype(np.uint64), head)
+    # whoever is not the first to have a string loses all of it
+    marks = np.where(owner > owner[best][which], ~np.uint64(0), marks[best][which])
     return _messages([{"bucket": b, "part": p, "kind": "repeats", "hashes": m.tobytes()} for b, p, m in
                       zip(table["bucket"].to_pylist(), table["part"].to_pylist(), np.split(marks, sizes[:-1]), strict=True)])
 
@@ -291,7 +304,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, buckets = int(total // PART_BYTES + 1), int(total // BUCKET_BYTES + 1) * 4
+    parts, buckets = int(total // PART_BYTES + 1), int(total // BUCKET_BYTES + 1)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("body"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
     by_part = rows.groupBy("part")
