@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelsense.llm.components import components
 from reelsense.llm.tables import read, stored, text_hash
-from reelsense.llm.words import WordHasher, mix, shingles
+from reelsense.llm.words import WordHasher, mix, shingles, slices
 
 THRESHOLD = 0.8
 TOLERANCE = 1e-6
@@ -68,20 +68,18 @@ def _digest(text: bytes, unique: np.ndarray) -> bytes:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            b = whole.slice(at, 500)
-            texts = [t or b"" for t in b["body"].to_pylist()]
-            hashes, first = shingles(*hasher.words(texts))
-            signs = signatures(hashes, first).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signs.shape[:2])
-            for k in range(BAND_ROWS):
-                keys = mix(keys * np.uint64(31) + signs[:, :, k])
-            bands = [list(k) if n else [] for k, n in zip(keys.view(np.int64), np.diff(first), strict=True)]
-            digests = [_digest(t, np.unique(hashes[s:e])) for t, s, e in zip(texts, first, first[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], b["text_hash"], pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "digest", "bands"])
+    for b in slices(batches, "body"):
+        texts = [t or b"" for t in b["body"].to_pylist()]
+        hashes, first = shingles(*hasher.words(texts))
+        signs = signatures(hashes, first).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signs.shape[:2])
+        for k in range(BAND_ROWS):
+            keys = mix(keys * np.uint64(31) + signs[:, :, k])
+        bands = [list(k) if n else [] for k, n in zip(keys.view(np.int64), np.diff(first), strict=True)]
+        digests = [_digest(t, np.unique(hashes[s:e])) for t, s, e in zip(texts, first, first[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays(
+            [b["doc_id"], b["text_hash"], pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "text_hash", "digest", "bands"])
 
 
 def compare(signs: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,

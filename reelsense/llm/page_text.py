@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelsense.llm.lstm import Weights, probabilities, train
 from reelsense.llm.tables import read
-from reelsense.llm.words import WordHasher
+from reelsense.llm.words import WordHasher, slices
 
 TRAINING_PAGES = 400
 PATH_WIDTH, WORD_WIDTH = 32, 16
@@ -169,14 +169,12 @@ def main_texts(htmls: list[str], weights: Weights, hasher: WordHasher) -> list[s
 def _extractor(weights: Weights | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                b = whole.slice(at, 500)
-                htmls = [h or "" for h in b["html"].to_pylist()]
-                texts = main_texts(htmls, weights, hasher) if weights else [""] * len(htmls)
-                yield pa.RecordBatch.from_arrays(
-                    [b["page_id"], b["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                    names=["page_id", "url", "text", "n_chars"])
+        for b in slices(batches, "html"):
+            htmls = [h or "" for h in b["html"].to_pylist()]
+            texts = main_texts(htmls, weights, hasher) if weights else [""] * len(htmls)
+            yield pa.RecordBatch.from_arrays(
+                [b["page_id"], b["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                names=["page_id", "url", "text", "n_chars"])
     return extract
 
 

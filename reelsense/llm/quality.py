@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.llm.tables import read, running_totals, stored, text_hash
-from reelsense.llm.words import WORD_BYTES, WordHasher, mix
+from reelsense.llm.words import WORD_BYTES, WordHasher, mix, slices
 
 BUCKETS = 1 << 12
 MAX_TARGETS = 20_000  # labelled good documents that make up the target model
@@ -49,7 +49,7 @@ def _texts(column: pa.Array) -> list[bytes]:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per bucket that the partition's texts reach: counts in target and in all texts."""
     hasher, target, raw = WordHasher(), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for b in batches:
+    for b in slices(batches, "body"):
         bucket, owner = text_buckets(_texts(b["body"]), hasher)
         raw += np.bincount(bucket, minlength=BUCKETS)
         good = np.asarray(b["target"].to_pylist(), bool)
@@ -85,7 +85,7 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
 def _scorer(ratios: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for b in batches:
+        for b in slices(batches, "body"):
             bucket, owner = text_buckets(_texts(b["body"]), hasher)
             total = np.bincount(owner, ratios[bucket], minlength=b.num_rows).astype(float)
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["text_hash"], pa.array(total, pa.float64())],

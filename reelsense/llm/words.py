@@ -6,7 +6,11 @@ count as lower case. All functions take UTF-8 bytes and work on whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # ASCII bytes that are no letter or digit become spaces, A-Z become a-z.
 WORD_BYTES = bytes(
@@ -15,6 +19,17 @@ WORD_BYTES = bytes(
 SPACE = 32
 PIECE = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
+SLICE_BYTES = 2 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text, so that arrays per word stay small."""
+    for b in batches:
+        size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(b[column]), 0), np.int64)) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), b.num_rows]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if end > start:
+                yield b.slice(start, end - start)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
