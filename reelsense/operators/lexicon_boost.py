@@ -72,8 +72,9 @@ def last_line(text) -> F.Column:
     """The final line of a text; one trailing break closes it, so a text ending in
     two breaks has an empty last line."""
     body = F.col(text) if isinstance(text, str) else text
-    closed = F.regexp_replace(body, r"(\r\n|\r|\n)\z", "")
-    return F.regexp_extract(closed, r"([^\r\n]*)\z", 1)
+    lines = F.regexp_replace(body, r"\r\n?", "\n")
+    closed = F.when(lines.endswith("\n"), F.left(lines, F.length(lines) - 1)).otherwise(lines)
+    return F.substring_index(closed, "\n", -1)
 
 
 # Literal word splitting of the line-by-line boost: a greedy markup span ('<' to

@@ -1,10 +1,9 @@
 """Term statistics and TF-IDF, in term-keyed and hashed-bucket form.
 
 Term-keyed form: explode terms, count per (document, term), count documents
-per term, and join. Document frequencies grow with the vocabulary, so that
-join is left to adaptive execution: it becomes a broadcast when the measured
-side is small, and otherwise a shuffle join whose skewed (very common) terms
-are split by the skew-join rule.
+per term, and join. Document frequencies grow with the vocabulary, so they are
+stored and joined by shuffle; only a stored side lets adaptive execution split
+the very common terms, which it cannot do beside an aggregate on the same key.
 
 Bucket form: ``HashingTF`` (MurmurHash3 x86_32, seed 42, of the UTF-8 term,
 modulo the width) gives each document's bucket counts without a shuffle; the
@@ -18,6 +17,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsense.session import materialize
+
 DEFAULT_NUM_FEATURES = 262144
 
 
@@ -53,7 +54,7 @@ def document_frequency(counts: DataFrame, n_docs) -> DataFrame:
 
 def term_tfidf(counts: DataFrame, doc_freq: DataFrame) -> DataFrame:
     """Join counts with document frequencies: tfidf = tf * idf, no normalisation."""
-    return (counts.join(doc_freq, "term")
+    return (counts.join(materialize(doc_freq), "term")
             .withColumn("tfidf", F.col("tf") * F.col("idf")))
 
 

@@ -139,12 +139,14 @@ def fit_gmm(train: DataFrame, k: int = 2, seed: int = 2) -> GaussianMixtureModel
 
 
 def gmm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-component full-covariance Gaussian mixture: weight and mean per component."""
+    """Two-component full-covariance Gaussian mixture: weight, mean and covariance
+    (row by row) per component."""
     train = embedded_labelled(spark, tables_dir).where(F.col("split") == "train")
     model = fit_gmm(train)
-    g = model.gaussiansDF.select(vector_to_array("mean").alias("mean")).collect()
-    return spark.createDataFrame([(i, float(w), list(map(float, g[i]["mean"]))) for i, w in enumerate(model.weights)],
-                                 "component int, weight double, mean array<double>")
+    return spark.createDataFrame(
+        [(i, float(w), g["mean"].toArray().tolist(), g["cov"].toArray().ravel().tolist())
+         for i, (w, g) in enumerate(zip(model.weights, model.gaussiansDF.collect(), strict=True))],
+        "component int, weight double, mean array<double>, covariance array<double>")
 
 
 def gmm_posteriors(rows: DataFrame, model: GaussianMixtureModel) -> DataFrame:
@@ -175,15 +177,23 @@ def gmm_embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ topics
 
-LDA_VOCABULARY = 1 << 18
+TOPIC_BUCKETS = 1 << 18
+
+
+def with_buckets(docs: DataFrame) -> DataFrame:
+    """Adds each term's hash bucket. Every term counts, and the topics' width stays bounded."""
+    return docs.withColumn("buckets", F.transform("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(TOPIC_BUCKETS)).cast("string")))
+
+
+def bucket_vectorizer(train: DataFrame):
+    """Counts per bucket that occurs in ``train``; empty buckets would outweigh the words."""
+    return CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=TOPIC_BUCKETS).fit(train)
 
 
-def _term_count_vectors(spark: SparkSession, tables_dir: str, vocab: int = LDA_VOCABULARY, with_model: bool = False):
-    """Term-count vectors over a vocabulary learned from the training reviews
-    (at most ``vocab`` most frequent terms, so the topic matrix stays bounded)."""
-    docs = labelled(spark, tables_dir).withColumn("split", split_label(split_bucket("path")))
-    cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab).fit(
-        docs.where(F.col("split") == "train"))
+def _term_count_vectors(spark: SparkSession, tables_dir: str, with_model: bool = False):
+    """Bucket counts of the labelled reviews."""
+    docs = with_buckets(labelled(spark, tables_dir)).withColumn("split", split_label(split_bucket("path")))
+    cv = bucket_vectorizer(docs.where(F.col("split") == "train"))
     rows = cv.transform(docs).select("path", "split", "label", "features")
     return (cv, rows) if with_model else rows
 
@@ -193,16 +203,16 @@ def fit_lda(train: DataFrame, k: int = 2, max_iter: int = 50, seed: int = 2):
                           train.select("features"))
 
 
-def lda_fit(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    """Two-topic LDA (50 iterations) on training term counts: the ``top`` terms of
-    each topic with their weights, rank 1 first."""
+def lda_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-topic LDA (50 iterations) on training term counts: each topic's weight for
+    every hash bucket that the training terms reach."""
     cv, rows = _term_count_vectors(spark, tables_dir, with_model=True)
     model = fit_lda(rows.where(F.col("split") == "train"))
-    # k topics x ``top`` terms: a bounded model summary, labelled on the driver.
-    rows_out = [(int(r["topic"]), rank + 1, cv.vocabulary[i], float(w))
-                for r in model.describeTopics(top).collect()
-                for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
-    return spark.createDataFrame(rows_out, "topic int, rank int, term string, weight double")
+    buckets = spark.createDataFrame([(i, int(b)) for i, b in enumerate(cv.vocabulary)], "i int, bucket int")
+    pairs = F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
+    return (model.describeTopics(model.vocabSize()).select("topic", pairs)
+            .select("topic", F.col("t.termIndices").alias("i"), F.col("t.termWeights").alias("weight"))
+            .join(buckets, "i").select(F.col("topic").cast("int").alias("topic"), "bucket", "weight"))
 
 
 def lda_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,11 +253,9 @@ def lda_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ word vectors
 
 def fit_word2vec(docs: DataFrame, size: int = 50, min_count: int = 0, seed: int = 1,
-                 partitions: int | None = None):
-    """Skip-gram Word2Vec. Training is spread over ``partitions`` tasks (default:
-    the cluster's parallelism) instead of MLlib's single default partition."""
-    if partitions is None:
-        partitions = docs.sparkSession.sparkContext.defaultParallelism
+                 partitions: int = 8):
+    """Skip-gram Word2Vec, trained apart in ``partitions`` tasks and merged. The vectors
+    depend on that number, so it is fixed and not taken from the cluster."""
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=partitions,
                     inputCol="terms", outputCol="w2v").fit(docs)
 

@@ -21,6 +21,7 @@ from reelsense.plans.corpus import CORPUS_SQL, table
 from reelsense.session import table_path, work_location
 from reelsense.sources import jsonl, libsvm
 from reelsense.sources import review_files as rf
+from reelsense.sources.corpus_table import merge_batch, read_corpus
 
 
 def run_ingest_labelled(spark: SparkSession, review_files_path: str, output: str) -> DataFrame:
@@ -187,22 +188,14 @@ def parquet_feature_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- corpus upsert
 
-def run_corpus_upsert(spark: SparkSession, review_files_path: str, table_dir: str,
-                      batch_months: int = 1) -> DataFrame:
-    """Merge the listing into the corpus table in landing-time batches of
-    ``batch_months`` months, then read the table back."""
-    from reelsense.sources.corpus_table import merge_batch, read_corpus
-
-    files = spark.read.parquet(review_files_path)
-    slot = F.floor(F.months_between("landed_at", F.lit("2000-01-01").cast("timestamp")) / batch_months).cast("int")
-    tagged = files.withColumn("_slot", slot)
-    for row in tagged.select("_slot").distinct().orderBy("_slot").collect():
-        merge_batch(tagged.where(F.col("_slot") == row["_slot"]), table_dir, str(row["_slot"]))
+def run_corpus_upsert(spark: SparkSession, review_files_path: str, table_dir: str) -> DataFrame:
+    """Merge a delivered listing into the corpus table, then read the table back."""
+    merge_batch(spark.read.parquet(review_files_path), table_dir)
     return read_corpus(spark, table_dir)
 
 
 def review_corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus table keyed by path after merging the listing batch by batch."""
+    """The corpus table keyed by path after merging the listing."""
     return run_corpus_upsert(spark, table_path(tables_dir, "review_files"), work_location(spark, "corpus_upsert"))
 
 

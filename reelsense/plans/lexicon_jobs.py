@@ -62,8 +62,8 @@ def boosted_term_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, _, df, _ = labelled_term_stats(spark, tables_dir)
     boosted = lb.boosted_counts(docs, lexicon(spark, tables_dir), key_cols=("path",))
     terms = boosted.where(~is_stop_word("term"))
-    return (terms.join(df.select("term", "idf"), "term")
-            .select("path", "term", F.col("count").alias("tf"), (F.col("count") * F.col("idf")).alias("tfidf")))
+    return (tf.term_tfidf(terms.withColumnRenamed("count", "tf"), df.select("term", "idf"))
+            .select("path", "term", "tf", "tfidf"))
 
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,9 +115,10 @@ def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20, salts:
     if salts is None:
         salts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs, _, df, _ = labelled_term_stats(spark, tables_dir)
-    weights = tf.term_tfidf(tf.term_counts(docs, ["path", "label"]), df)
-    totals = weights.groupBy("label", "term").agg(F.sum("tfidf").alias("total_tfidf"),
-                                                   F.count(F.lit(1)).alias("documents"))
+    # counts are summed before the frequencies join: whole numbers, so equal totals tie exactly
+    counts = tf.term_counts(docs, ["path", "label"]).groupBy("label", "term").agg(
+        F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("documents"))
+    totals = tf.term_tfidf(counts, df).withColumnRenamed("tfidf", "total_tfidf")
     order = [F.col("total_tfidf").desc(), F.col("term").asc()]
     salted = totals.withColumn("_salt", F.pmod(F.xxhash64("term"), F.lit(salts)))
     local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("label", "_salt").orderBy(*order)))

@@ -165,7 +165,7 @@ def model_save_reload_scoring(spark: SparkSession, tables_dir: str) -> DataFrame
     save_model(model, os.path.join(base, "model"))
     run_ingest_unlabelled(spark, table_path(tables_dir, "review_files"), os.path.join(base, "unlabelled"))
     other = spark.newSession()
-    reloaded = PipelineModel.load(os.path.join(base, "model"))
+    reloaded = PipelineModel.read().session(other).load(os.path.join(base, "model"))
     unl = other.read.schema(jsonl.UNLABELLED_SCHEMA).json(os.path.join(base, "unlabelled", "reviews"))
     return _score(reloaded, unl).select("path", "probability", "prediction")
 

@@ -1,7 +1,8 @@
 """A persistent review-corpus table keyed by path, maintained by batch upserts.
 
 The table is merge-on-read: each merged batch is stored, deduplicated by
-file_id, as its own part (``<table>/parts/batch=<id>``), and readers resolve
+file_id, as its own part (``<table>/parts/batch=<id>``, named for the deliveries in
+it unless the caller names it), and readers resolve
 each path to its winning version (latest modified_at, ties to the larger
 file_id) and count its distinct file_ids. Because that resolution is a max and
 a distinct count:
@@ -25,8 +26,20 @@ from reelsense.sources.review_files import current_versions
 CORPUS_COLUMNS = ["path", "file_id", "body", "size_bytes", "modified_at", "title_id", "versions"]
 
 
-def merge_batch(batch: DataFrame, table_dir: str, batch_id: str) -> None:
-    """Upsert one batch of listing rows into the table at ``table_dir``."""
+def delivery_name(batch: DataFrame) -> str:
+    """The same for the same set of deliveries, in any order, and different for others."""
+    ids = batch.select("file_id").distinct()
+    row = ids.agg(F.count("*").alias("n"), *(F.coalesce(F.bit_xor(F.xxhash64(F.lit(s), "file_id")), F.lit(0)).alias(f"h{s}")
+                                             for s in range(2))).first()
+    return f"{row['n']}-{row['h0'] & (2**64 - 1):016x}{row['h1'] & (2**64 - 1):016x}"
+
+
+def merge_batch(batch: DataFrame, table_dir: str, batch_id: str | None = None) -> None:
+    """Upsert one batch of listing rows into the table at ``table_dir``.
+
+    A batch overwrites only the part of its own name: a replay of the same deliveries.
+    """
+    batch_id = batch_id or delivery_name(batch)
     rows = batch.select("file_id", "path", "body", "size_bytes", "modified_at", "title_id").dropDuplicates(["file_id"])
     rows.write.mode("overwrite").parquet(os.path.join(table_dir, "parts", f"batch={batch_id}"))
 

@@ -46,7 +46,10 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     with string id and review and, if present, a numeric label of 0 or 1.
     """
     cleaned = F.regexp_replace(F.regexp_replace("line", "^﻿", ""), r"^\s+|\s+$", "")
-    v = F.expr("try_parse_json(_clean)")
+    # the parser ignores what follows a value; only a single value also parses inside both brackets
+    v = F.expr("""CASE WHEN try_parse_json(concat('[', _clean, ']')) IS NOT NULL
+                      AND try_parse_json(concat('{"v":', _clean, '}')) IS NOT NULL
+                  THEN try_parse_json(_clean) END""")
     df = lines.withColumn("_clean", cleaned).withColumn("_v", v)
     kind = F.expr("schema_of_variant(_v)")
     id_kind = F.expr("schema_of_variant(variant_get(_v, '$.id'))")

@@ -37,20 +37,31 @@ def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Each file is read whole as UTF-8 text; ``path`` is relative to ``root``. The
     delivery id is a hash of the full file location and modification time, so a
-    rewritten file counts as a new version. Spark's text source skips zero-byte
-    files and names starting with '_' or '.'.
+    rewritten file counts as a new version. Names starting with '_' or '.' are skipped.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
-             .select("value", "_metadata.file_path", "_metadata.file_modification_time"))
-    marker = root.rstrip("/") + "/"
-    start = F.instr("file_path", F.lit(marker)) + F.lit(len(marker))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    uri = lambda c: F.regexp_replace(c, "^([^:/]+):///", "$1:/").alias("uri")  # both spellings occur
+    files = found.select(uri("_metadata.file_path"), "path", F.decode("content", "UTF-8").alias("body"),
+                         F.col("modificationTime").alias("modified_at"))
+    # Spark lists empty files but does not read them
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    listed = spark.createDataFrame([(f,) for f in found.inputFiles()], "uri string").select(uri("uri"))
+    empty = []
+    for row in listed.join(files, "uri", "left_anti").collect():
+        at = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.uri))
+        changed = at.getFileSystem(conf).getFileStatus(at).getModificationTime()
+        empty.append((row.uri, at.toString(), "", changed))
+    more = spark.createDataFrame(empty, "uri string, path string, body string, ms long")
+    files = files.unionByName(more.select("uri", "path", "body", F.timestamp_millis("ms").alias("modified_at")))
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    marker = top.getFileSystem(conf).makeQualified(top).toString().rstrip("/") + "/"
     return files.select(
-        F.xxhash64("file_path", "file_modification_time").alias("file_id"),
-        F.substring("file_path", start, F.lit(1 << 30)).alias("path"),
-        F.col("value").alias("body"),
-        F.octet_length("value").cast("bigint").alias("size_bytes"),
-        F.col("file_modification_time").alias("modified_at"),
-        F.col("file_modification_time").alias("landed_at"),
+        F.xxhash64("uri", "modified_at").alias("file_id"),
+        F.substring("path", F.lit(len(marker) + 1), F.lit(1 << 30)).alias("path"),
+        "body",
+        F.octet_length("body").cast("bigint").alias("size_bytes"),
+        "modified_at",
+        F.col("modified_at").alias("landed_at"),
         F.lit(None).cast("bigint").alias("title_id"),
     )
 

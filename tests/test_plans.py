@@ -1,6 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import os
+import re
 
 from reelsense.plans import lexicon_jobs, scoring, text_stats
 
@@ -38,3 +39,10 @@ def test_scoring_counts_documents_lazily(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     plan = _plan(scoring.logistic_score_fixed(spark, tables))
     assert "Subquery" in plan
+
+
+def test_scoring_does_not_shuffle_documents_by_term(spark, data_root):
+    df = scoring.logistic_score_fixed(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[term#\d+\], \[term#\d+\], Inner", plan)
+    assert not re.search(r"(SortMerge|ShuffledHash)Join \[term#\d+\], \[term#\d+\], Inner", plan)

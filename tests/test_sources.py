@@ -6,8 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from reelsense.plans.file_jobs import run_corpus_upsert
 from reelsense.sources import jsonl, libsvm
 from reelsense.sources.corpus_table import merge_batch, read_corpus
+from reelsense.sources.jsonl import scan_review_export
+from reelsense.sources.review_files import read_review_folder
 from reelsense.sources.text_out import prediction_lines, write_prediction_file
 
 
@@ -121,3 +124,37 @@ def test_ingest_from_raw_folders(spark):
     assert got == {"train/pos/7_10.txt": ("7", "10", 1, "Great film, loved it."),
                    "train/neg/7_2.txt": ("7", "2", 0, "Dull <br />plot.")}
     assert {r["path"]: r["id"] for r in unl.collect()} == {"test/00042.txt": "00042", "test/00043_7": "00043"}
+
+
+def test_listings_merged_in_turn_equal_one_merge(spark, data_root, tmp_path):
+    listing = os.path.join(data_root, "sf0.001", "review_files.parquet")
+    files = spark.read.parquet(listing)
+    halves = [str(tmp_path / f"half{i}.parquet") for i in range(2)]
+    for i, half in enumerate(halves):
+        files.where(F.col("file_id") % 2 == i).write.parquet(half)
+    want = sorted(map(str, run_corpus_upsert(spark, listing, str(tmp_path / "once")).collect()))
+    for order in (halves, halves[::-1] + halves):
+        table = str(tmp_path / f"table{len(order)}")
+        for half in order:
+            got = run_corpus_upsert(spark, half, table)
+        assert sorted(map(str, got.collect())) == want
+
+
+def test_json_lines_with_text_after_the_object(spark):
+    # made-up lines
+    lines = ['{"id":"1","review":"x"} garbage', '{"id":"1","review":"x"}{"id":"2","review":"y"}',
+             '{"id":"1","review":"x"},{"id":"2","review":"y"}', '{"id":"1","review":"x"} ']
+    valid, bad = scan_review_export(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    assert [r.line_id for r in valid.collect()] == [3]
+    assert {r.line_id: r.reason for r in bad.collect()} == dict.fromkeys(range(3), "unparsable")
+
+
+def test_folder_with_spaces_accents_and_an_empty_file(spark, tmp_path):
+    root = tmp_path / "my data é+%41"
+    want = {"train/pos/1 a_9.txt": "good é", "train/neg/2_1.txt": "", "test/ü+ 3.txt": "so-so\n"}
+    for name, body in want.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(body, encoding="utf-8")
+    rows = read_review_folder(spark, str(root)).collect()
+    assert {r.path: r.body for r in rows} == want and len(rows) == 3
+    assert all(r.modified_at and r.size_bytes == len(r.body.encode()) for r in rows)

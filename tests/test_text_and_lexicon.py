@@ -1,6 +1,7 @@
 """Hand-computed cases for tokens, terms, bigrams, lexicon parsing and boosting."""
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -123,3 +124,10 @@ def test_long_separator_runs_do_not_overflow(spark):
     row = df.select(tokenize("body").alias("t"), lb.literal_words(lb.last_line("body")).alias("w")).first()
     assert row["t"] == ["good", "x" * 1000, "end"]
     assert sorted(row["w"]) == ["end", "good"]
+
+
+def test_last_line_of_a_long_text_is_quick(spark):
+    df = spark.createDataFrame([("a" * 1_000_000 + "\nlast",), ("x\r\ny\r",), ("x\n\n",), ("",)], "body string")
+    begin = time.monotonic()
+    assert [r.l for r in df.select(lb.last_line("body").alias("l")).collect()] == ["last", "y", "", ""]
+    assert time.monotonic() - begin < 10
