@@ -142,8 +142,11 @@ def training_pages(htmls: list[str], seed: int = 5) -> list[str]:
 
 def fit(pages: DataFrame) -> Weights | None:
     """Train on at most TRAINING_PAGES pages, chosen by hash; None if they hold no text."""
-    rows = (pages.filter("html is not null").select("html").orderBy(F.xxhash64("html"), "html")
-            .limit(TRAINING_PAGES).collect())
+    hashed = pages.filter("html is not null").select(F.xxhash64("html").alias("hash"), "html")
+    # only hashes are sorted; the pages themselves follow once the sample is known
+    chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
+    rows = (hashed.filter(F.col("hash") <= F.lit(max(chosen, default=0))).groupBy("hash")
+            .agg(F.min("html").alias("html")).orderBy("hash").collect())
     read_pages = [b for b in (Blocks(h).blocks for h in training_pages([r.html for r in rows])) if b]
     if not read_pages:
         return None
