@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, LDA
 from pyspark.ml.feature import CountVectorizer, Word2Vec
@@ -175,6 +176,18 @@ def gmm_embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_gmm_job(spark, tables_dir, work_location(spark, "gmm_job"))
 
 
+def gmm_assign_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posterior probabilities and most likely component of each labelled review under
+    the supplied two-component mixture (model gmm_a)."""
+    model = (table(spark, tables_dir, "mixtures").where(F.col("model") == "gmm_a")
+             .dropDuplicates(["component"]).orderBy("component").collect())
+    covariances = [np.reshape(c["covariance"], (len(c["mean"]), -1)) for c in model]
+    rows = assign_components(embedded_labelled(spark, tables_dir), [c["weight"] for c in model],
+                             [c["mean"] for c in model], covariances)
+    return rows.select("path", "split", "label", F.col("probability")[0].alias("probability0"),
+                       F.col("probability")[1].alias("probability1"), "cluster")
+
+
 # ------------------------------------------------------------------ topics
 
 TOPIC_BUCKETS = 1 << 18
@@ -281,6 +294,35 @@ def embed_word2vec_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_embed_word2vec(spark, tables_dir, work_location(spark, "embed_word2vec"))
 
 
+def run_stored_kmeans(spark: SparkSession, embeddings_path: str, output: str) -> DataFrame:
+    """Cluster a stored table of document vectors (path, label, embedding) in two.
+
+    Fits on the train split and assigns every row. Accuracy per split and the total cost
+    go to ``output``/report, the model to ``output``/kmeans_model.
+    """
+    rows = (spark.read.parquet(embeddings_path)
+            .select("path", split_label(split_bucket("path")).alias("split"), "label", "embedding"))
+    model = fit_kmeans(rows.where(F.col("split") == "train"))
+    model.write().overwrite().save(os.path.join(output, "kmeans_model"))
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    # equal vectors give a single centre
+    other = F.greatest(*(km.squared_distance("embedding", c) for c in centers)) if len(centers) > 1 else F.lit(None)
+    km.assign(rows, centers).withColumn("other_distance", other.cast("double")) \
+        .write.mode("overwrite").parquet(os.path.join(output, "assigned"))
+    assigned = spark.read.parquet(os.path.join(output, "assigned"))
+    cost = assigned.select(F.coalesce(F.sum("distance"), F.lit(0.0))).scalar()
+    metrics.cluster_accuracy(assigned).withColumn("wssse", cost) \
+        .write.mode("overwrite").parquet(os.path.join(output, "report"))
+    return assigned
+
+
+def word2vec_kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn document vectors, store them, and cluster the reviews from the stored table."""
+    base = work_location(spark, "word2vec_kmeans")
+    run_embed_word2vec(spark, tables_dir, base)
+    return run_stored_kmeans(spark, os.path.join(base, "embeddings"), os.path.join(base, "clusters"))
+
+
 # DuckDB statements stating the results of the jobs above, used by the tests.
 _EMBED_SQL = """
 , wv AS (SELECT term, vector FROM word_vectors)

@@ -43,12 +43,16 @@ def with_bigrams(df: DataFrame) -> DataFrame:
     return df.withColumn("ngrams", bigrams("terms"))
 
 
-def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lexicon_at(spark: SparkSession, path: str) -> DataFrame:
     """(term, polarity, line_no, polarity_text, repeats): one row per case-folded term."""
-    valid, _ = parse_lexicon(read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines")))
+    valid, _ = parse_lexicon(read_lexicon_lines(spark, path))
     return with_repeats(lexicon_table(valid, "term"))
 
 
+def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lexicon_at(spark, table_path(tables_dir, "lexicon_lines"))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 

@@ -67,6 +67,13 @@ def boosted_term_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", "term", "tf", "tfidf"))
 
 
+def boosted_reviews(reviews: DataFrame, lex: DataFrame) -> DataFrame:
+    """The reviews with their strong lexicon terms appended to the text."""
+    suffix = lb.boost_suffix(reviews.select("path", tokenize("review").alias("tokens")), lex)
+    return (reviews.join(suffix, "path", "left")
+            .withColumn("review", F.concat_ws(" ", "review", "suffix")).drop("suffix"))
+
+
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus: documents, documents the lexicon touches, matched and added tokens.
 

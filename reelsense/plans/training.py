@@ -1,4 +1,5 @@
-"""Training jobs: L2 logistic regression (TF-IDF or document vectors) and the L1 SVM."""
+"""Training jobs: L2 logistic regression and the L1 SVM, on TF-IDF or document vectors,
+with or without lexicon boosting."""
 
 from __future__ import annotations
 
@@ -9,16 +10,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.functions.splits import split_bucket, split_label
 from reelsense.operators import features as feat
 from reelsense.operators import metrics
+from reelsense.operators.embeddings import DEFAULT_DIM, mean_word_vectors
 from reelsense.operators.linear import svm_l1_train
+from reelsense.operators.tfidf import hashing_tf, sparse_parts
 from reelsense.plans.clustering import embedded_labelled
-from reelsense.plans.corpus import documents, table
+from reelsense.plans.corpus import documents, lexicon_at, table, with_text_features
 from reelsense.plans.file_jobs import run_ingest_labelled, run_ingest_unlabelled
+from reelsense.plans.lexicon_jobs import boosted_reviews
+from reelsense.plans.text_stats import document_frequency
 from reelsense.session import table_path, work_location
 from reelsense.sources import jsonl, libsvm
 from reelsense.sources.text_out import prediction_lines, write_prediction_file
@@ -124,14 +129,23 @@ def _score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
             .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
 
 
-def run_logistic_job(spark: SparkSession, review_files_path: str, output: str) -> tuple[DataFrame, dict]:
+def run_logistic_job(spark: SparkSession, review_files_path: str, output: str,
+                     lexicon_path: str | None = None) -> tuple[DataFrame, dict]:
     """Featurize, cross-validate on the train split, report hold-out metrics, refit on
     all labelled reviews, save, reload and predict the unlabelled reviews.
-    Returns (predictions, metrics)."""
+
+    With a lexicon, the reviews of both corpora are boosted first. Returns (predictions, metrics).
+    """
     lab = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
     unl = run_ingest_unlabelled(spark, review_files_path, os.path.join(output, "unlabelled"))
+    if lexicon_path is not None:
+        lexicon = lexicon_at(spark, lexicon_path)
+        lab, unl = boosted_reviews(lab, lexicon), boosted_reviews(unl, lexicon)
     lab = lab.withColumn("label", F.col("label").cast("double")).withColumn("split", split_label(split_bucket("path")))
     featurizer, rows = featurized(lab)
+    # the folds, the hold-out model and the final model all read the vectors
+    rows.write.mode("overwrite").parquet(os.path.join(output, "features"))
+    rows = spark.read.parquet(os.path.join(output, "features"))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     cvm = cross_validate(train)
     holdout = cvm.bestModel.transform(test).withColumn("score", vector_to_array("probability")[1])
@@ -156,6 +170,78 @@ def logistic_cv_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
+def boosted_logistic_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole logistic job on lexicon-boosted reviews; returns the unlabelled predictions."""
+    preds, _ = run_logistic_job(spark, table_path(tables_dir, "review_files"), work_location(spark, "boosted_job"),
+                                table_path(tables_dir, "lexicon_lines"))
+    return preds
+
+
+def run_boosted_features(spark: SparkSession, review_files_path: str, lexicon_path: str, output: str) -> DataFrame:
+    """Hashed TF-IDF vectors of the boosted labelled reviews, stored for training at ``output``/features."""
+    lab = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
+    boosted = boosted_reviews(lab, lexicon_at(spark, lexicon_path))
+    vectors = feat.fit_featurizer(boosted, with_ngrams=False).transform(boosted)
+    target = os.path.join(output, "features")
+    feat.with_sparse_lists(vectors).select("path", "label", "indices", "weights").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def lexicon_boost_tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled review's hashed TF-IDF vector after lexicon boosting."""
+    return run_boosted_features(spark, table_path(tables_dir, "review_files"), table_path(tables_dir, "lexicon_lines"),
+                                work_location(spark, "boosted_features"))
+
+
+def run_feature_comparison(spark: SparkSession, review_files_path: str, lexicon_path: str, word_vectors_path: str,
+                           output: str) -> DataFrame:
+    """Hold-out ROC AUC of the logistic model on four kinds of features: TF-IDF or document
+    vectors, with or without lexicon boosting. Written to ``output``/comparison."""
+    plain = (run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
+             .withColumn("label", F.col("label").cast("double")).withColumn("split", split_label(split_bucket("path"))))
+    word_vectors = spark.read.parquet(word_vectors_path)
+    sizes = plain.agg(F.count_if(F.col("split") == "train").alias("train"),
+                      F.count_if(F.col("split") == "test").alias("test")).first()
+    compared = []
+    for boosted in (False, True):
+        reviews = boosted_reviews(plain, lexicon_at(spark, lexicon_path)) if boosted else plain
+        embedded = mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=("label", "split"))
+        paths = {"tfidf": featurized(reviews)[1],
+                 "embedding": embedded.select("label", "split", array_to_vector("embedding").alias("features"))}
+        for name, vectors in paths.items():
+            target = os.path.join(output, f"{name}-{'boosted' if boosted else 'plain'}")
+            vectors.select("label", "split", "features").write.mode("overwrite").parquet(target)
+            rows = spark.read.parquet(target)
+            model = logistic().fit(rows.where(F.col("split") == "train"))
+            scored = model.transform(rows.where(F.col("split") == "test"))
+            auc = metrics.exact_auc(scored.withColumn("score", vector_to_array("probability")[1])).first()["auc"]
+            compared.append((boosted, name, auc, sizes["train"], sizes["test"]))
+    result = spark.createDataFrame(
+        compared, "lexicon boolean, features string, auc double, train_rows bigint, test_rows bigint")
+    result.write.mode("overwrite").parquet(os.path.join(output, "comparison"))
+    return result
+
+
+def feature_path_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features classify best: one row of hold-out ROC AUC for each of the four kinds."""
+    return run_feature_comparison(
+        spark, *(table_path(tables_dir, t) for t in ("review_files", "lexicon_lines", "word_vectors")),
+        work_location(spark, "feature_comparison"))
+
+
+def logistic_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted logistic weight of every labelled term, with the number of terms that share
+    its hash bucket. Terms that only test reviews hold have weight 0."""
+    weights = logistic_fit(spark, tables_dir).where(F.col("bucket").isNotNull())
+    terms = document_frequency(spark, tables_dir).select("term", "doc_freq", F.array("term").alias("terms"))
+    bucket = sparse_parts("tf")[0][0]
+    hashed = hashing_tf().transform(terms).select("term", "doc_freq", bucket.alias("bucket"))
+    # at most one weight for each of the 262,144 buckets
+    return (hashed.withColumn("bucket_terms", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+            .join(F.broadcast(weights), "bucket", "left")
+            .select("term", "bucket", "bucket_terms", "doc_freq", F.coalesce("weight", F.lit(0.0)).alias("weight")))
+
+
 def model_save_reload_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training reviews, save with its featurisation, reload in a new
     session and score every unlabelled review."""
@@ -216,3 +302,37 @@ def run_svm_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
 def svm_l1_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole SVM job on the LIBSVM lines; one row of AUC, row counts and non-zero weights."""
     return run_svm_job(spark, table_path(tables_dir, "svm_lines"), work_location(spark, "svm_job"))
+
+
+def run_embedding_svm(spark: SparkSession, review_files_path: str, word_vectors_path: str, output: str) -> DataFrame:
+    """Train the L1 SVM on document vectors and report its hold-out ROC AUC.
+
+    Each dimension is divided by its standard deviation over the training rows, since the
+    penalty can hold every weight of unscaled vectors at 0. Weights and deviations are
+    written to ``output``/weights.
+    """
+    reviews = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
+    rows = (mean_word_vectors(with_text_features(reviews, "review"), spark.read.parquet(word_vectors_path), carry=("label",))
+            .select(F.col("label").cast("double").alias("label"), split_label(split_bucket("path")).alias("split"), "embedding"))
+    rows.write.mode("overwrite").parquet(os.path.join(output, "vectors"))
+    rows = spark.read.parquet(os.path.join(output, "vectors"))
+    dims = range(DEFAULT_DIM)
+    train = rows.where(F.col("split") == "train")
+    found = train.agg(F.count(F.lit(1)), *(F.stddev_samp(F.col("embedding")[i]) for i in dims)).first()
+    train_rows, deviations = found[0], [float(d or 0.0) for d in found[1:]]
+    scaled = F.array(*(F.col("embedding")[i] / d if d > 0 else F.lit(0.0) for i, d in enumerate(deviations)))
+    points = rows.select("label", "split", F.array(*map(F.lit, dims)).alias("indices"), scaled.alias("values"))
+    w = svm_l1_train(points.where(F.col("split") == "train"), DEFAULT_DIM)
+    spark.createDataFrame([(i, float(w[i]), deviations[i]) for i in dims], "dim int, weight double, deviation double") \
+        .write.mode("overwrite").parquet(os.path.join(output, "weights"))
+    score = sum((F.col("values")[i] * float(w[i]) for i in dims), F.lit(0.0))
+    report = metrics.exact_auc(points.where(F.col("split") == "test").withColumn("score", score)).first()
+    return spark.createDataFrame(
+        [(report["auc"], train_rows, report["positives"] + report["negatives"], int((w != 0).sum()), w.tolist())],
+        "auc double, train_rows bigint, test_rows bigint, nonzero_weights bigint, weights array<double>")
+
+
+def svm_l1_on_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The L1 SVM on 50-wide document vectors: AUC, row counts and weights."""
+    return run_embedding_svm(spark, table_path(tables_dir, "review_files"), table_path(tables_dir, "word_vectors"),
+                             work_location(spark, "embedding_svm"))
