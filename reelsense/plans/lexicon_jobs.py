@@ -13,7 +13,7 @@ from reelsense.operators import tfidf as tf
 from reelsense.operators.joins import broadcast_if_small
 from reelsense.plans.corpus import CORPUS_SQL, LEXICON_SQL, documents, labelled, lexicon, review_files
 from reelsense.plans.text_stats import labelled_term_stats
-from reelsense.session import ship_by_value, table_path, work_location
+from reelsense.session import file_system, qualified, ship_by_value, table_path, work_location
 from reelsense.sources.lexicon import (lexicon_table as build_table, parse_lexicon, read_lexicon_lines,
                                        repeats_of, with_repeats)
 from reelsense.sources.review_files import current_versions
@@ -139,23 +139,11 @@ def boosted_files(files: DataFrame, lex: DataFrame) -> DataFrame:
     return lb.boost_text(cand, lex, key="path", text="body")
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    """The fully qualified form of ``root`` under the cluster's default file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString()
-
-
 def _write_files(rows, root):
     """Write each (path, boosted) row as the file root/path (run inside executors)."""
     import pandas as pd
-    import pyarrow.fs as pafs
 
-    if root.startswith("file:"):
-        fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    else:
-        fs, base = pafs.FileSystem.from_uri(root)
+    fs, base = file_system(root)
     for batch in rows:
         out = []
         for path, text in zip(batch["path"], batch["boosted"]):
@@ -179,7 +167,7 @@ def run_lexicon_boost_files(spark: SparkSession, review_files_path: str, lexicon
     valid, _ = parse_lexicon(read_lexicon_lines(spark, lexicon_path))
     lex = with_repeats(build_table(valid, "term"))
     boosted = boosted_files(files, lex)
-    root = _qualified(spark, output_root)
+    root = qualified(spark, output_root)
     written = boosted.mapInPandas(lambda it: _write_files(it, root), "path string, bytes long")
     written.write.mode("overwrite").parquet(os.path.join(output_root, "_manifest"))
     return boosted

@@ -328,7 +328,7 @@ def run_embedding_svm(spark: SparkSession, review_files_path: str, word_vectors_
     score = sum((F.col("values")[i] * float(w[i]) for i in dims), F.lit(0.0))
     report = metrics.exact_auc(points.where(F.col("split") == "test").withColumn("score", score)).first()
     return spark.createDataFrame(
-        [(report["auc"], train_rows, report["positives"] + report["negatives"], int((w != 0).sum()), w.tolist())],
+        [(report["auc"], train_rows, report["positives"] + report["negatives"], int((w != 0).sum()), (w + 0.0).tolist())],
         "auc double, train_rows bigint, test_rows bigint, nonzero_weights bigint, weights array<double>")
 
 

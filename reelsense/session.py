@@ -66,6 +66,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The fully qualified form of ``location`` under the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def file_system(location: str):
+    """(pyarrow file system, path in it) of a qualified location, for use inside tasks."""
+    from pyarrow import fs
+
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(location)
+
+
 def ship_by_value() -> None:
     """Pickle this package's functions by value when Spark sends them to Python
     workers, so executors do not need the package installed to run them."""

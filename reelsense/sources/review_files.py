@@ -162,7 +162,9 @@ def file_audit(files: DataFrame) -> DataFrame:
     Problems in order: superseded, other_folder, no_body, bad_name, blank. Blank
     files (no token) stay in the corpora, so they are kept.
     """
-    deliveries = files.dropDuplicates(["file_id"]).select("file_id", "path", "body")
+    # two flags go through the shuffles in place of the body
+    deliveries = files.select("file_id", "path", F.col("body").isNull().alias("no_body"),
+                              (F.size(tokenize("body")) == 0).alias("blank")).dropDuplicates(["file_id"])
     winners = current_versions(files.select("path", "modified_at", "file_id")).select(
         "path", F.col("file_id").alias("winner_id"))
     joined = deliveries.join(winners, "path", "left")
@@ -170,8 +172,8 @@ def file_audit(files: DataFrame) -> DataFrame:
     name = file_name("path")
     problem = (F.when(F.col("file_id") != F.col("winner_id"), F.lit("superseded"))
                .when(corpus == "other", F.lit("other_folder"))
-               .when(F.col("body").isNull(), F.lit("no_body"))
+               .when(F.col("no_body"), F.lit("no_body"))
                .when((corpus == "labelled") & ~name.contains("_"), F.lit("bad_name"))
-               .when(F.size(tokenize("body")) == 0, F.lit("blank")))
+               .when(F.col("blank"), F.lit("blank")))
     return (joined.select("file_id", "path", corpus.alias("corpus"), problem.alias("problem"))
             .withColumn("kept", F.col("problem").isNull() | (F.col("problem") == "blank")))

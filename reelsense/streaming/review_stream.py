@@ -43,8 +43,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def _write_part(df: DataFrame, sink_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(sink_dir, "parts", f"batch={batch_id}"))
+def _write_part(df: DataFrame, sink_dir: str, batch_id: int, kind: str = "parts") -> None:
+    df.write.mode("overwrite").parquet(os.path.join(sink_dir, kind, f"batch={batch_id}"))
 
 
 def read_sink_versions(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -65,7 +65,12 @@ def _run(query_df: DataFrame, handler, checkpoint_dir: str, available_now: bool)
 
 def run_stream_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                       available_now: bool = True, files_per_batch: int = 1):
-    """Start the ingest stream; returns the StreamingQuery."""
+    """Start the ingest stream; returns the StreamingQuery.
+
+    Each micro-batch also writes the files that it shows to be no document to
+    ``<sink>/quarantine``. ``ingest_quarantine`` knows besides which versions a later
+    batch has replaced.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Every delivered version is kept (copies once), so readers can resolve
@@ -73,10 +78,16 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, chec
         rows = batch.dropDuplicates(["file_id"]).select(
             "file_id", "path", "body", "size_bytes", "modified_at", "title_id")
         _write_part(rows, sink_dir, batch_id)
+        _write_part(_kept_out(rows), sink_dir, batch_id, "quarantine")
 
     return _run(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
 
 
+def _kept_out(files: DataFrame) -> DataFrame:
+    audit = rf.file_audit(files)
+    return audit.where(~F.col("kept")).select("file_id", "path", F.col("problem").alias("reason"))
+
+
 def ingest_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current corpus records: corpus, path, id, stars, label, review (one per path)."""
     docs = rf.documents(read_sink_versions(spark, sink_dir))
@@ -85,9 +96,7 @@ def ingest_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Delivered files kept out of the corpora, with the audit's reason."""
-    parts = spark.read.parquet(os.path.join(sink_dir, "parts")).drop("batch")
-    audit = rf.file_audit(parts)
-    return audit.where(~F.col("kept")).select("file_id", "path", F.col("problem").alias("reason"))
+    return _kept_out(spark.read.parquet(os.path.join(sink_dir, "parts")).drop("batch"))
 
 
 # ------------------------------------------------------------------ scoring

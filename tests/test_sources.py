@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsense.plans.file_jobs import run_corpus_upsert
 from reelsense.sources import jsonl, libsvm
-from reelsense.sources.corpus_table import merge_batch, read_corpus
+from reelsense.sources.corpus_table import compact, merge_batch, read_corpus
 from reelsense.sources.jsonl import scan_review_export
 from reelsense.sources.review_files import read_review_folder
 from reelsense.sources.text_out import prediction_lines, write_prediction_file
@@ -92,6 +92,23 @@ def test_corpus_upsert_laws(spark):
     assert got["test/7.txt"][2] is None
 
 
+def test_compaction_keeps_rows_and_versions(spark):
+    rows = _rows()
+    whole, table_dir = tempfile.mkdtemp(prefix="corpus-"), tempfile.mkdtemp(prefix="corpus-")
+    merge_batch(_listing(spark, rows), whole)
+    want = sorted(map(tuple, read_corpus(spark, whole).collect()))
+    merge_batch(_listing(spark, rows[1:4]), table_dir)
+    compact(spark, table_dir)
+    # a replay, a late older version and a new one
+    merge_batch(_listing(spark, rows[1:4]), table_dir)
+    merge_batch(_listing(spark, rows[:1]), table_dir)
+    merge_batch(_listing(spark, rows[4:]), table_dir)
+    assert sorted(map(tuple, read_corpus(spark, table_dir).collect())) == want
+    for _ in range(2):
+        assert sorted(map(tuple, compact(spark, table_dir).collect())) == want
+    assert sorted(map(tuple, read_corpus(spark, table_dir).collect())) == want
+
+
 def test_prediction_file_sorted_and_single(spark):
     df = spark.createDataFrame([("p3", "00042", 1), ("p1", "00007", 0), ("p2", "00042", 0)],
                                "path string, id string, prediction int")

@@ -38,3 +38,5 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark):
     assert ("labelled", "train/pos/1_9.txt", "1", "9", 1, "second") in got
     quarantined = [r["path"] for r in rs.ingest_quarantine(spark, os.path.join(base, "sink")).collect()]
     assert sorted(quarantined) == ["train/pos/1_9.txt", "train/pos/1_9.txt", "train/pos/noname.txt"]
+    written = spark.read.parquet(os.path.join(base, "sink", "quarantine")).select("path", "reason").collect()
+    assert [tuple(r) for r in written] == [("train/pos/noname.txt", "bad_name")]
