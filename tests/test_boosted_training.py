@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelsense.functions.splits import split_bucket
 from reelsense.plans import clustering, file_jobs, training
 from reelsense.plans.corpus import table
+from reelsense.plans.lexicon_jobs import boosted_reviews
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +30,16 @@ def test_boosting_raises_only_weights_of_strong_terms(spark, tables):
     assert raised > 0
 
 
-def test_a_lexicon_without_matches_changes_no_prediction(spark, tables, tmp_path):
-    lexicon = str(tmp_path / "lexicon")
-    spark.createDataFrame([(1, "zzzunseen,x,0.95")], "line_no long, line string").write.parquet(lexicon)
-    files = os.path.join(tables, "review_files.parquet")
-    plain, report = training.run_logistic_job(spark, files, str(tmp_path / "plain"))
-    boosted, other = training.run_logistic_job(spark, files, str(tmp_path / "boosted"), lexicon)
-    a, b = ({r.path: r for r in df.collect()} for df in (plain, boosted))
-    assert a.keys() == b.keys()
-    assert all(abs(a[p].probability - b[p].probability) < 1e-3 and a[p].id == b[p].id for p in a)
-    assert all(0 <= v <= 1 for v in report.values()) and report.keys() == other.keys()
-    # the mean of three folds, each fitted on the other two
-    rows = spark.read.parquet(str(tmp_path / "plain" / "features")).where("split = 'train'")
+def test_a_lexicon_without_matches_leaves_reviews_unchanged(spark):
+    reviews = spark.createDataFrame([("a", "Good film"), ("b", "")], "path string, review string")
+    lexicon = spark.createDataFrame([("unseen", 32), ("film", 0)], "term string, repeats int")
+    assert sorted(map(tuple, boosted_reviews(reviews, lexicon).collect())) == [("a", "Good film"), ("b", "")]
+
+
+def test_reported_cross_validation_is_the_mean_of_its_folds(spark, tables, tmp_path):
+    _, report = training.run_logistic_job(spark, os.path.join(tables, "review_files.parquet"), str(tmp_path))
+    assert all(0 <= v <= 1 for v in report.values())
+    rows = spark.read.parquet(str(tmp_path / "features")).where("split = 'train'")
     rows = rows.withColumn("fold", split_bucket("path", 123322) % 3)
     aucs = []
     for fold in range(3):
