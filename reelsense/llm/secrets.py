@@ -1,8 +1,9 @@
 """Secret scan with linking of multipart credentials, in DataFrame functions only.
 
 Strong patterns are reported wherever they match. A credential may also lie in parts
-that say little alone: who signs in, with which secret, and where. Such weak
-candidates are reported only when all three parts occur within reach of each other.
+that say little alone: who signs in, with which secret, and where. Such weak candidates are
+reported only where an identifier and a secret occur within reach of each other; strong
+matches count as either. An endpoint is reported with the two.
 """
 
 from __future__ import annotations
@@ -18,14 +19,20 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
 
-# Patterns of the parts of a credential.
+# Patterns of the parts of a credential. Their names may follow a prefix, as in DB_USER or dbUser.
+NAME = r"(?:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))"
+IS = r"""["']?+\x20*+[:=]\x20*+["']?+"""
+# An assigned value that ASSIGN reads in full needs no second finding.
+UNREAD = rf"(?:password|passwd|secret|token|api_?key)(?={IS}(?![A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED}}}))"
 PARTS = {
-    "login": r"""(?i:\b(?:user(?:_?name)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "pass": r"""(?i:\b(?:pass|pwd|pin|auth|credentials?|private_?key))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=!@$%^&*-]{6,}""",
-    "endpoint": r"""(?i:\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._-]+|\b(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._-]{3,})""",
+    "login": rf"{NAME}(?i:user(?:_?name)?|login|account|client_?id|access_?key_?id){IS}[A-Za-z0-9@._-]{{3,}}",
+    "pass": rf"{NAME}(?i:pass|pwd|pin|auth|credentials?|private_?key|secret_?(?:access_?)?key|{UNREAD}){IS}[A-Za-z0-9+/_.=!@$%^&*-]{{6,}}",
+    "endpoint": rf"{NAME}(?i:(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._-]+|(?:host|server|endpoint){IS}[A-Za-z0-9._-]{{3,}})",
 }
 REACH = 200  # characters between the parts of one credential
 KINDS = ("assign", "access", "hex", *PARTS)
+IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4  # what a part says, as bits
+ROLES = {"assign": SECRET, "access": IDENTIFIER, "login": IDENTIFIER, "pass": SECRET, "endpoint": ENDPOINT}
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -67,25 +74,33 @@ def find_parts(docs: DataFrame) -> DataFrame:
         F.concat(*(_spans(k, matches(text, p)) for k, p in PARTS.items())).alias("parts"))
 
 
+def _role(kind: Column) -> Column:
+    return F.element_at(F.array(*(F.lit(ROLES.get(k, 0)) for k in KINDS)), kind + 1)
+
+
 def linked_parts(found: DataFrame) -> DataFrame:
-    """doc_id, text_hash and linked: the parts that have both other kinds within REACH.
+    """doc_id, text_hash and linked: the weak parts of credentials with an identifier and a secret.
 
     An interval join over cells of REACH characters: a part looks into its own and the
-    neighbouring cells, where per kind only the first start and the last end matter, so
+    neighbouring cells, where per role only the first start and the last end matter, so
     the rows stay in proportion to the parts, however many share a cell.
     """
-    part = (found.filter(F.size("parts") > 0).select("doc_id", "text_hash", F.explode("parts").alias("part"))
-            .distinct().withColumn("cell", F.floor(F.col("part.start") / REACH)))
-    cells = part.groupBy("doc_id", "text_hash", "cell", F.col("part.kind").alias("kind")).agg(
+    parts = F.filter(F.concat("base", "parts"), lambda p: _role(p["kind"]) > 0)
+    part = (found.filter(F.size("parts") > 0).select("doc_id", "text_hash", F.explode(parts).alias("part"))
+            .distinct().withColumn("role", _role(F.col("part.kind"))).withColumn("cell", F.floor(F.col("part.start") / REACH)))
+    cells = part.groupBy("doc_id", "text_hash", "cell", "role").agg(
         F.min("part.start").alias("first"), F.max("part.end").alias("last"))
     near = cells.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
     keys = ["doc_id", "text_hash", "cell"]
     left, right = part.alias("l"), near.alias("r")
     same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
     close = ((F.col("r.first") <= F.col("l.part.end") + REACH) & (F.col("r.last") >= F.col("l.part.start") - REACH)
-             & (F.col("r.kind") != F.col("l.part.kind")))
-    return (left.join(right, [*same, close]).groupBy("l.doc_id", "l.text_hash", "l.part")
-            .agg(F.count_distinct("r.kind").alias("others")).filter(F.col("others") == len(PARTS) - 1)
+             & (F.col("r.role") != F.col("l.role")))
+    both = F.lit(IDENTIFIER | SECRET)
+    return (left.join(right, [*same, close]).groupBy("l.doc_id", "l.text_hash", "l.part", "l.role")
+            .agg(F.bit_or("r.role").alias("others"))
+            .filter((F.col("others").bitwiseOR(F.col("role")).bitwiseAND(both) == both)
+                    & (F.col("part.kind") >= KINDS.index("login")))
             .groupBy("doc_id", "text_hash").agg(F.collect_list("part").alias("linked")))
 
 
@@ -103,7 +118,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_linked.
 
     spans lists kind:start:end of all findings by start, then kind; base_sha256 is the
-    digest of the same list of the strong patterns alone. A null text has none.
+    digest of the same list of the strong patterns alone. n_linked counts the weak parts
+    among them. A null text has none.
     """
     found = stored(find_parts(read(spark, tables_dir, "documents")), "parts")
     linked = linked_parts(found).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
