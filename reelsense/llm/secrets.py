@@ -8,7 +8,7 @@ matches count as either. An endpoint is reported with the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.llm.tables import read, stored, text_hash
@@ -29,7 +29,7 @@ PARTS = {
     "pass": rf"{NAME}(?i:pass|pwd|pin|auth|credentials?|private_?key|secret_?(?:access_?)?key|{UNREAD}){IS}[A-Za-z0-9+/_.=!@$%^&*-]{{6,}}",
     "endpoint": rf"{NAME}(?i:(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._-]+|(?:host|server|endpoint){IS}[A-Za-z0-9._-]{{3,}})",
 }
-REACH = 200  # characters between the parts of one credential
+REACH = 200  # characters between neighbouring parts of one credential, other parts not counted
 KINDS = ("assign", "access", "hex", *PARTS)
 IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4  # what a part says, as bits
 ROLES = {"assign": SECRET, "access": IDENTIFIER, "login": IDENTIFIER, "pass": SECRET, "endpoint": ENDPOINT}
@@ -78,29 +78,53 @@ def _role(kind: Column) -> Column:
     return F.element_at(F.array(*(F.lit(ROLES.get(k, 0)) for k in KINDS)), kind + 1)
 
 
-def linked_parts(found: DataFrame) -> DataFrame:
-    """doc_id, text_hash and linked: the weak parts of credentials with an identifier and a secret.
+def _placed(found: DataFrame) -> DataFrame:
+    """A row per part: doc_id, text_hash, part, role and at, the characters before it that are in no part.
 
-    An interval join over cells of REACH characters: a part looks into its own and the
-    neighbouring cells, where per role only the first start and the last end matter, so
-    the rows stay in proportion to the parts, however many share a cell.
+    Distances between these places leave out the parts themselves, however long a secret
+    is. A part inside another one is the same text read twice and is left out.
     """
+    roles = F.transform(F.concat("base", "parts"), lambda p: _role(p["kind"]))
+    both = F.array_contains(roles, IDENTIFIER) & F.array_contains(roles, SECRET)
     parts = F.filter(F.concat("base", "parts"), lambda p: _role(p["kind"]) > 0)
-    part = (found.filter(F.size("parts") > 0).select("doc_id", "text_hash", F.explode(parts).alias("part"))
-            .distinct().withColumn("role", _role(F.col("part.kind"))).withColumn("cell", F.floor(F.col("part.start") / REACH)))
-    cells = part.groupBy("doc_id", "text_hash", "cell", "role").agg(
-        F.min("part.start").alias("first"), F.max("part.end").alias("last"))
+    part = found.filter((F.size("parts") > 0) & both).select("doc_id", "text_hash", F.explode(parts).alias("part")).distinct()
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("part.start", F.desc("part.end"), "part.kind")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    free = F.greatest(F.lit(0), F.col("part.start") - F.col("covered"))
+    return (part.withColumn("covered", F.coalesce(F.max("part.end").over(earlier), F.lit(0)))
+            .withColumn("at", F.sum(free).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .filter(F.col("part.end") > F.col("covered"))
+            .select("doc_id", "text_hash", "part", _role(F.col("part.kind")).alias("role"), "at"))
+
+
+def _with_neighbours(parts: DataFrame) -> DataFrame:
+    """Add to ``known``, the roles a part is linked with, those known to parts of other roles within REACH.
+
+    An interval join over cells of REACH characters: a part looks into its own and the
+    neighbouring cells, where per role only the first and the last place matter, so the
+    rows stay in proportion to the parts, however many share a cell.
+    """
+    parts = parts.withColumn("cell", F.floor(F.col("at") / REACH))
+    cells = parts.groupBy("doc_id", "text_hash", "cell", "role", "known").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     near = cells.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
-    keys = ["doc_id", "text_hash", "cell"]
-    left, right = part.alias("l"), near.alias("r")
-    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    close = ((F.col("r.first") <= F.col("l.part.end") + REACH) & (F.col("r.last") >= F.col("l.part.start") - REACH)
+    left, right = parts.alias("l"), near.alias("r")
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in ("doc_id", "text_hash", "cell")]
+    close = ((F.col("r.first") <= F.col("l.at") + REACH) & (F.col("r.last") >= F.col("l.at") - REACH)
              & (F.col("r.role") != F.col("l.role")))
+    return (left.join(right, [*same, close]).groupBy(*(f"l.{c}" for c in ("doc_id", "text_hash", "part", "role", "at", "known")))
+            .agg(F.bit_or("r.known").alias("more"))
+            .withColumn("known", F.col("known").bitwiseOR(F.col("more"))).drop("more"))
+
+
+def linked_parts(found: DataFrame) -> DataFrame:
+    """doc_id, text_hash and linked: the weak parts of credentials with an identifier and a secret.
+
+    The parts of a credential form a chain of neighbours in any order, so two steps reach
+    from one end to the other.
+    """
+    known = _with_neighbours(_with_neighbours(_placed(found).withColumn("known", F.col("role"))))
     both = F.lit(IDENTIFIER | SECRET)
-    return (left.join(right, [*same, close]).groupBy("l.doc_id", "l.text_hash", "l.part", "l.role")
-            .agg(F.bit_or("r.role").alias("others"))
-            .filter((F.col("others").bitwiseOR(F.col("role")).bitwiseAND(both) == both)
-                    & (F.col("part.kind") >= KINDS.index("login")))
+    return (known.filter((F.col("known").bitwiseAND(both) == both) & (F.col("part.kind") >= KINDS.index("login")))
             .groupBy("doc_id", "text_hash").agg(F.collect_list("part").alias("linked")))
 
 
