@@ -29,20 +29,33 @@ BLOCKS_AT_ONCE = 50_000
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr""".split())
+WHOLE_PAGE = {"html", "body"}
 NO_TEXT = {"script", "style", "template", "noscript", "title", "iframe", "svg"}
 # A new one of these ends an open one.
 SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 # Names of elements, classes and ids that hold article text or page furniture; they label the training pages.
-ARTICLE = {"article", "main"}
+ARTICLE = {"article", "main", "content", "post", "story", "section"}
 FURNITURE = set("""nav header footer aside form menu sidebar ad ads advert banner cookie notice comment
 comments promo share related newsletter breadcrumb""".split())
 FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu"}
 ARTICLE_BOXES = ("main", 'div class="content"', 'div class="post"', 'div id="story"', "section")
 
 
+def _from_box(path: tuple[tuple[str, ...], ...]) -> tuple[tuple[str, ...], ...]:
+    """The path from the nearest element on that is named as article or furniture; all of it if none is."""
+    for i in reversed(range(len(path))):
+        if not (ARTICLE | FURNITURE).isdisjoint(path[i]):
+            return path[i:]
+    return path
+
+
 class Blocks(HTMLParser):
-    """Collects (path, text) for each block; a path entry is a tag with its class and id words."""
+    """Collects (path, text) for each block; a path entry is a tag with its class and id words.
+
+    Paths begin at the nearest named box. What html and body are called describes the
+    page, not a block, and is left out.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
@@ -56,7 +69,7 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(x for x in self.open if x[0] not in INLINE), text))
+            self.blocks.append((_from_box(tuple(x for x in self.open if x[0] not in INLINE | WHOLE_PAGE)), text))
         self.text = []
 
     def _close(self, tag: str) -> None:
@@ -111,8 +124,11 @@ def block_vectors(pages: list[list[tuple]], hasher: WordHasher) -> list[np.ndarr
 
 
 def _is_article(path: tuple[tuple[str, ...], ...]) -> bool:
-    names = {n for entry in path for n in entry}
-    return bool(names & (ARTICLE | {"content", "post", "story", "section"})) and not names & FURNITURE
+    return bool(path) and not ARTICLE.isdisjoint(path[0]) and FURNITURE.isdisjoint(path[0])
+
+
+def _is_furniture(path: tuple[tuple[str, ...], ...]) -> bool:
+    return bool(path) and not FURNITURE.isdisjoint(path[0])
 
 
 def training_pages(htmls: list[str], seed: int = 5) -> list[str]:
@@ -140,20 +156,52 @@ def training_pages(htmls: list[str], seed: int = 5) -> list[str]:
     return out
 
 
+def _with_article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the pages that have a recognised article box."""
+    for b in slices(batches, "html"):
+        known = [any(_is_article(path) for path, _ in Blocks(h).blocks) for h in b["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([b["hash"].filter(pa.array(known, pa.bool_()))], names=["hash"])
+
+
+def _sample(hashed: DataFrame) -> list[int]:
+    """The smallest hashes of at most TRAINING_PAGES pages with a recognised article box.
+
+    Hashes are spread evenly, so where some pages have none, a wider range of hashes is
+    read until there are enough or no page is left.
+    """
+    first = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()
+    lowest, highest = -2**63, 2**63 - 1
+    start, end = lowest, first[-1].hash if len(first) == TRAINING_PAGES else highest
+    found: list[int] = []
+    while first:
+        rows = (hashed.filter(F.col("hash").between(start, end)).mapInArrow(_with_article, "hash long")
+                .distinct().orderBy("hash").limit(TRAINING_PAGES - len(found)).collect())
+        found += [r.hash for r in rows]
+        if len(found) == TRAINING_PAGES or end == highest:
+            break
+        wider = min(8.0, 1.2 * TRAINING_PAGES / max(1, len(found)))
+        start, end = end + 1, min(highest, lowest + int((end - lowest) * wider) + 1)
+    return found
+
+
 def fit(pages: DataFrame) -> Weights | None:
-    """Train on at most TRAINING_PAGES pages, chosen by hash; None if they hold no text."""
+    """Train on at most TRAINING_PAGES pages, chosen by hash; None if no page has a recognised article box."""
     hashed = pages.filter("html is not null").select(F.xxhash64("html").alias("hash"), "html")
     # only hashes are sorted; the pages themselves follow once the sample is known
-    chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
-    rows = (hashed.filter(F.col("hash") <= F.lit(max(chosen, default=0))).groupBy("hash")
-            .agg(F.min("html").alias("html")).orderBy("hash").collect())
-    read_pages = [b for b in (Blocks(h).blocks for h in training_pages([r.html for r in rows])) if b]
-    if not read_pages:
+    chosen = _sample(hashed)
+    if not chosen:
         return None
+    rows = hashed.filter(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
+    read_pages = [b for b in (Blocks(h).blocks for h in training_pages([r.html for r in rows])) if b]
     labels = [np.array([_is_article(path) for path, _ in page], float) for page in read_pages]
     return train(block_vectors(read_pages, WordHasher()), labels)
 
 
+def unboxed_text(html: str) -> str:
+    """All blocks outside furniture: the text of a page where nothing could be learned."""
+    return "\n".join(text for path, text in Blocks(html).blocks if not _is_furniture(path))
+
+
 def main_texts(htmls: list[str], weights: Weights, hasher: WordHasher) -> list[str]:
     """The article blocks of each page, joined by line breaks."""
     pages = [Blocks(h).blocks for h in htmls]
@@ -174,7 +222,7 @@ def _extractor(weights: Weights | None) -> Callable[[Iterator[pa.RecordBatch]],
         hasher = WordHasher()
         for b in slices(batches, "html"):
             htmls = [h or "" for h in b["html"].to_pylist()]
-            texts = main_texts(htmls, weights, hasher) if weights else [""] * len(htmls)
+            texts = main_texts(htmls, weights, hasher) if weights else [unboxed_text(h) for h in htmls]
             yield pa.RecordBatch.from_arrays(
                 [b["page_id"], b["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])

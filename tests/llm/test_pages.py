@@ -41,6 +41,20 @@ def test_furniture_in_other_layouts(spark, data_root):
     assert got[-2] == got[-3] == ""
 
 
+def test_pages_without_a_known_article_box(spark, data_root):
+    known = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "url", "html").collect()
+    # made-up layouts: names on body that sound like furniture, and for most pages an unknown box
+    named = [(r.page_id, r.url, re.sub("<body[^>]*>", '<body class="has-sidebar no-comments">', r.html or "")) for r in known]
+    other = [(-1 - i - len(named) * k, u, h.replace("<article>", '<div class="entry">').replace("</article>", f"</div><!--{k}-->"))
+             for k in range(3) for i, (_, u, h) in enumerate(named)]
+    rows = spark.createDataFrame(named + other, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
+    assert sum(got[i] != article_text(h) for i, _, h in named) <= 0.01 * len(named)
+    alone = '<body class="has-sidebar"><nav>Home</nav><div class="entry"><p>A story.</p></div><footer>Imprint</footer>'
+    rows = spark.createDataFrame([(1, "u", alone)], rows.schema)
+    assert page_text.extract_text(rows).first().text == "A story."
+
+
 def test_no_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
