@@ -114,9 +114,11 @@ def target_like(scored: DataFrame, labels: DataFrame) -> int:
     below = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)  # at most 2,001 rows
     best = (units.withColumn("wrong", F.coalesce(F.sum("good").over(below), F.lit(0))
                              - F.coalesce(F.sum(F.col("n") - F.col("good")).over(below), F.lit(0)))
+            .withColumn("all_good", F.sum("good").over(Window.partitionBy()))
+            .withColumn("all", F.sum("n").over(Window.partitionBy()))
             .withColumn("lower", F.coalesce(F.lag("unit").over(Window.orderBy("unit")), F.col("unit")))
             .orderBy("wrong", "unit").first())
-    if best is None:
+    if best is None or best["all_good"] in (0, best["all"]):
         return scored.count()
     return scored.filter(F.col("log_ratio") >= (best["unit"] + best["lower"]) / 2 - 0.5).count()
 
