@@ -29,10 +29,24 @@ BLOCKS_AT_ONCE = 50_000
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr""".split())
-WHOLE_PAGE = {"html", "body"}
+NOT_IN_PATHS = INLINE | {"html", "body"}
 NO_TEXT = {"script", "style", "template", "noscript", "title", "iframe", "svg"}
-# A new one of these ends an open one.
-SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+# Nothing inside one of these ends an element outside it.
+CLOSED = set("table td th caption template object button".split())
+# A new one of these ends an open paragraph.
+BOXES = set("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure
+footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split())
+NOT_INLINE = CLOSED | BOXES
+LIST_EDGES = NOT_INLINE - {"address", "div", "p"}
+LISTS = CLOSED | {"ol", "ul"}
+TABLE_PARTS = set("table caption thead tbody tfoot tr td th".split())
+# A new one of these ends the last open one of the named elements, unless an edge lies between.
+SELF_ENDING = {
+    "li": ({"li"}, LIST_EDGES), "dt": ({"dt", "dd"}, LIST_EDGES), "dd": ({"dt", "dd"}, LIST_EDGES),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
+    "option": ({"option"}, CLOSED | {"select"}),
+}
 
 # Names of elements, classes and ids that hold article text or page furniture; they label the training pages.
 ARTICLE = {"article", "main", "content", "post", "story", "section"}
@@ -69,13 +83,17 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((_from_box(tuple(x for x in self.open if x[0] not in INLINE | WHOLE_PAGE)), text))
+            self.blocks.append((_from_box(tuple(x for x in self.open if x[0] not in NOT_IN_PATHS)), text))
         self.text = []
 
-    def _close(self, tag: str) -> None:
-        at = max((i for i, x in enumerate(self.open) if x[0] == tag), default=None)
-        if at is not None:
-            del self.open[at:]
+    def _close(self, tags: set[str], edges: set[str]) -> None:
+        """End the last open element of ``tags`` with all inside it, unless an edge lies between."""
+        for i in reversed(range(len(self.open))):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+                return
+            if self.open[i][0] in edges:
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -83,7 +101,9 @@ class Blocks(HTMLParser):
         if tag not in INLINE:
             self._end_block()
         if tag in SELF_ENDING:
-            self._close(tag)
+            self._close(*SELF_ENDING[tag])
+        if tag in BOXES:
+            self._close({"p"}, CLOSED)
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
             self.open.append((tag, *names.lower().replace("-", " ").replace("_", " ").split()))
@@ -91,7 +111,13 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        self._close(tag)
+        if tag in INLINE:
+            edges = NOT_INLINE
+        elif tag in TABLE_PARTS:
+            edges = {"table"}
+        else:
+            edges = LISTS if tag == "li" else CLOSED
+        self._close({tag}, edges)
 
     def handle_data(self, data: str) -> None:
         if not any(x[0] in NO_TEXT for x in self.open):

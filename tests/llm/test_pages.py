@@ -55,6 +55,21 @@ def test_pages_without_a_known_article_box(spark, data_root):
     assert page_text.extract_text(rows).first().text == "A story."
 
 
+def test_elements_end_only_inside_their_box():
+    # made-up pages that leave out end tags or have one too many
+    def boxes(page):
+        return {text: [names[-1] for names in path if names[-1] in ("content", "aside", "article", "ul")]
+                for path, text in page_text.Blocks(page).blocks}
+    layout = """<table><tr><td><div class="content"><p>One<table><tr><td>Two<td>Three</div><tr><td>Four</table>
+      <p>Five<ul><li>Six<ul><li>Seven</ul><li>Eight</ul><p>Nine</div></table>Ten"""
+    assert boxes(layout) == {
+        **dict.fromkeys(("One", "Two", "Three", "Four", "Five", "Nine"), ["content"]),
+        "Six": ["content", "ul"], "Seven": ["content", "ul", "ul"], "Eight": ["content", "ul"], "Ten": []}
+    assert boxes("<article><p>One<aside><p>Ad<p>More</aside><p>Two</article>") == {
+        "One": ["article"], "Ad": ["aside"], "More": ["aside"], "Two": ["article"]}
+    assert boxes('<span><div class="content"></span>One</div>Two') == {"One": ["content"], "Two": []}
+
+
 def test_no_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
