@@ -9,6 +9,7 @@ one vocabulary stands for which id of the other.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,13 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.llm.tables import read, stored
-from reelsense.llm.token_counts import load_tokenizer, text_pieces, tokenizer_file
+from reelsense.llm.token_counts import text_pieces, tokenizer_file
 from reelsense.llm.words import slices
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+# How the byte-level tokenizer splits a text before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # No token of either vocabulary reaches over a single space between two words.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+LINKS_AT_ONCE = 1 << 18
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "links array<long>")
@@ -45,13 +50,17 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
-
-        self.a = load_tokenizer(byte_level)
-        self.a.encode_special_tokens = True  # their strings are ordinary text
+        from tiktoken import Encoding
+
+        definition, alphabet = json.loads(byte_level), byte_level_alphabet()
+        self.bytes_a = [b""] * (1 + max(definition["model"]["vocab"].values()))
+        for token, i in definition["model"]["vocab"].items():
+            self.bytes_a[i] = bytes(alphabet[c] for c in token)
+        # ids number the merges in order; special tokens take no part, so their strings are ordinary text
+        special = {t["id"] for t in definition["added_tokens"]}
+        self.a = Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                          mergeable_ranks={t: i for i, t in enumerate(self.bytes_a) if i not in special})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        alphabet = byte_level_alphabet()
-        self.bytes_a = [bytes(alphabet[c] for c in self.a.id_to_token(i)) if set(self.a.id_to_token(i)) <= alphabet.keys()
-                        else b"" for i in range(self.a.get_vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
 
@@ -76,7 +85,7 @@ class Aligner:
         n_a = n_b = 0
         digest, links, waiting = hashlib.sha256(), [], ""
         for piece in text_pieces(" " + text, BEFORE_SPACE):
-            a = self.a.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+            a = self.a.encode_ordinary(piece)
             b = self.b.encode(piece[1:], num_threads=1)  # adds the space again
             spelt = piece.encode()
             if not b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == spelt:
@@ -139,13 +148,23 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about LINKS_AT_ONCE links."""
+    for b in batches:
+        part = np.cumsum(b["n_links"].to_numpy()) // LINKS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if end > start:
+                yield b.slice(start, end - start)
+
+
 def _rater(counted, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n = counted.value
         best = np.zeros(width, np.int64)
         np.maximum.at(best, pairs % width, n)
         is_best = n == best[pairs % width]
-        for b in batches:
+        for b in _small(batches):
             links = b["links"]
             at = np.searchsorted(pairs, links.flatten().to_numpy(zero_copy_only=False))
             edges = np.concatenate(([0], np.cumsum(b["n_links"].to_numpy())))

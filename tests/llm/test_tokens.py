@@ -64,9 +64,9 @@ def test_no_token_spans_a_cut(word_tokenizer, aligner, monkeypatch):
         assert whole is parts is None or (whole[:3] == parts[:3] and (whole[3] == parts[3]).all())
 
 
-def aligned(text, aligner):
+def aligned(text, aligner, byte_level):
     """Groups of ids whose bytes end together, found by walking over both lists."""
-    a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+    a, b = byte_level.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
     spelt_a, spelt_b = [aligner.bytes_a[i] for i in a], [aligner.bytes_b[i] for i in b]
     if not text or not b"".join(spelt_a) == b"".join(spelt_b) == (" " + text).encode():
         return [], [], []
@@ -83,7 +83,9 @@ def aligned(text, aligner):
 
 def test_alignment(spark, case, aligner):
     texts = texts_of(spark, case)
-    found = {i: aligned(t, aligner) for i, t in texts.items()}
+    byte_level = token_counts.load_tokenizer(token_counts.tokenizer_file(token_alignment.BYTE_LEVEL))
+    byte_level.encode_special_tokens = True
+    found = {i: aligned(t, aligner, byte_level) for i, t in texts.items()}
     links = {i: [(a[-1], b[-1]) for a, b in groups] for i, (_, _, groups) in found.items()}
     counts = Counter(pair for pairs in links.values() for pair in pairs)
     best = defaultdict(int)
