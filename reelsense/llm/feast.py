@@ -11,7 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 NODES = 8
-STEPS = 20
+STEPS = 12
+SPREAD = 4  # an interval's upper end over its lower end, at most
 
 
 def eigenvalues_above(v: np.ndarray, shift: float) -> int:
@@ -57,6 +58,27 @@ def _project(v: np.ndarray, low: float, high: float, start: np.ndarray) -> np.nd
     return out
 
 
+def _interval_eigenpairs(v: np.ndarray, low: float, high: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """All eigenvalues between ``low`` and ``high``, falling, with their vectors."""
+    above = eigenvalues_above(v, high)
+    inside = eigenvalues_above(v, low) - above
+    size = min(len(v), 2 * inside + 8)
+    while inside:
+        found = np.random.default_rng(seed).normal(size=(len(v), size))
+        for _ in range(STEPS if size < len(v) else 1):
+            basis, _ = np.linalg.qr(_project(v, low, high, found) if size < len(v) else found)
+            values, inner = np.linalg.eigh(basis.T @ v @ basis)
+            found = basis @ inner
+            wanted = (low < values) & (values <= high)
+            error = np.abs(v @ found[:, wanted] - found[:, wanted] * values[wanted]).max(initial=0)
+            if wanted.sum() == inside and error < 3e-16 * high * max(8, len(v) ** 0.5):
+                return values[wanted][::-1], found[:, wanted][:, ::-1]
+        if size == len(v):  # a full basis holds every eigenvector
+            return values[::-1][above:above + inside], found[:, ::-1][:, above:above + inside]
+        size = min(len(v), 2 * size)
+    return np.zeros(0), np.zeros((len(v), 0))
+
+
 def largest_eigenpairs(v: np.ndarray, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of a covariance matrix, falling, and their unit vectors as columns.
 
@@ -68,21 +90,13 @@ def largest_eigenpairs(v: np.ndarray, count: int, seed: int = 0) -> tuple[np.nda
     v = v / total  # now all eigenvalues lie between 0 and 1
     none = len(v) * 1e-14
     count = min(count, eigenvalues_above(v, none))
-    low, _ = _between(v, none, 1.0, count)
-    _, high = _between(v, low, 1.0 + 1e-9, 1)
-    high += (high - low) / 10
-    inside = eigenvalues_above(v, low)  # more than count where the last one is a tie
-    size = min(len(v), 2 * inside + 8)
-    while True:
-        found = np.random.default_rng(seed).normal(size=(len(v), size))
-        for _ in range(STEPS):
-            basis, _ = np.linalg.qr(_project(v, low, high, found))
-            values, inner = np.linalg.eigh(basis.T @ v @ basis)
-            found = basis @ inner
-            wanted = values > low
-            error = np.abs(v @ found[:, wanted] - found[:, wanted] * values[wanted]).max(initial=0)
-            if wanted.sum() == inside and error < 3e-16 * high * max(8, len(v) ** 0.5):
-                break
-        if wanted.sum() == inside or size == len(v):
-            return values[::-1][:count] * total, found[:, ::-1][:, :count]
-        size = min(len(v), 2 * size)
+    lowest, _ = _between(v, none, 1.0, count)
+    _, high = _between(v, lowest, 1.0 + 1e-9, 1)
+    found = []
+    while high > lowest:
+        # a circle parts eigenvalues well that are about as large as its radius
+        low = max(lowest, high / SPREAD)
+        found.append(_interval_eigenpairs(v, low, high, seed))
+        high = low
+    values, vectors = (np.concatenate(part, -1) for part in zip(*found, strict=True))
+    return values[:count] * total, vectors[:, :count]

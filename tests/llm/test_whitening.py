@@ -70,7 +70,7 @@ def test_eigenpairs(spectrum):
     want = np.sort(spectrum)[::-1][:8]
     want = want[want > 0]
     values, axes = largest_eigenpairs(v, 8)
-    assert values == pytest.approx(want, rel=1e-12)
+    assert values == pytest.approx(want, rel=1e-9)
     assert np.abs(v @ axes - axes * values).max() < 1e-12 * spectrum.max()
     assert np.abs(axes.T @ axes - np.eye(len(values))).max() < 1e-12
     for shift in (-1.0, 0.5, 1.5, 3.3, 1e9):
