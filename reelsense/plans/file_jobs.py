@@ -49,6 +49,12 @@ def run_ingest_folder(spark: SparkSession, root: str, output: str) -> tuple[Data
             run_ingest_unlabelled(spark, listing, os.path.join(output, "unlabelled")))
 
 
+def scan_review_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Both corpora straight from the raw folders: corpus, path, id, stars, label, review."""
+    return (rf.documents(rf.read_review_folder(spark, root))
+            .select("corpus", "path", "id", "stars", "label", F.col("text").alias("review")))
+
+
 def ingest_labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per current labelled file: path, id, stars, label, review."""
     return run_ingest_labelled(spark, table_path(tables_dir, "review_files"),

@@ -139,14 +139,14 @@ def boosted_files(files: DataFrame, lex: DataFrame) -> DataFrame:
     return lb.boost_text(cand, lex, key="path", text="body")
 
 
-def _write_files(rows, root):
-    """Write each (path, boosted) row as the file root/path (run inside executors)."""
+def write_text_files(rows, root):
+    """Write each (path, text) row as the file root/path (run inside executors)."""
     import pandas as pd
 
     fs, base = file_system(root)
     for batch in rows:
         out = []
-        for path, text in zip(batch["path"], batch["boosted"]):
+        for path, text in zip(batch["path"], batch["text"]):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"refusing to write outside the output root: {path!r}")
             target = f"{base.rstrip('/')}/{path}"
@@ -168,7 +168,7 @@ def run_lexicon_boost_files(spark: SparkSession, review_files_path: str, lexicon
     lex = with_repeats(build_table(valid, "term"))
     boosted = boosted_files(files, lex)
     root = qualified(spark, output_root)
-    written = boosted.mapInPandas(lambda it: _write_files(it, root), "path string, bytes long")
+    written = boosted.withColumnRenamed("boosted", "text").mapInPandas(lambda it: write_text_files(it, root), "path string, bytes long")
     written.write.mode("overwrite").parquet(os.path.join(output_root, "_manifest"))
     return boosted
 

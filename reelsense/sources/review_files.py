@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.functions.text import file_name, tokenize
+from reelsense.session import qualified
+from reelsense.sources.review_folder import ReviewFolder
 
 LABELLED_PATH = r"^train/(pos|neg)/[^/]+$"
 UNLABELLED_PATH = r"^test/[^/]+$"
@@ -32,38 +34,20 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A listing (file_id, path, body, size_bytes, modified_at, landed_at, title_id)
-    built from a folder tree of review files, one row per file.
+    """A listing (file_id, path, body, size_bytes, modified_at, landed_at, title_id) of the
+    files that lie directly in ``root``'s corpus folders, one row per file.
 
-    Each file is read whole as UTF-8 text; ``path`` is relative to ``root``. The
-    delivery id is a hash of the full file location and modification time, so a
-    rewritten file counts as a new version. Names starting with '_' or '.' are skipped.
+    Each file is read whole as UTF-8 text, empty files included; ``path`` is relative to
+    ``root``. The delivery id is a hash of the location and modification time, so a
+    rewritten file counts as a new version. A missing root fails the read.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    uri = lambda c: F.regexp_replace(c, "^([^:/]+):///", "$1:/").alias("uri")  # both spellings occur
-    files = found.select(uri("_metadata.file_path"), "path", F.decode("content", "UTF-8").alias("body"),
-                         F.col("modificationTime").alias("modified_at"))
-    # Spark lists empty files but does not read them
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    listed = spark.createDataFrame([(f,) for f in found.inputFiles()], "uri string").select(uri("uri"))
-    empty = []
-    for row in listed.join(files, "uri", "left_anti").collect():
-        at = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.uri))
-        changed = at.getFileSystem(conf).getFileStatus(at).getModificationTime()
-        empty.append((row.uri, at.toString(), "", changed))
-    more = spark.createDataFrame(empty, "uri string, path string, body string, ms long")
-    files = files.unionByName(more.select("uri", "path", "body", F.timestamp_millis("ms").alias("modified_at")))
-    top = jvm.org.apache.hadoop.fs.Path(root)
-    marker = top.getFileSystem(conf).makeQualified(top).toString().rstrip("/") + "/"
+    spark.dataSource.register(ReviewFolder)
+    location = qualified(spark, root)
+    files = (spark.read.format("review_folder").option("slices", spark.sparkContext.defaultParallelism)
+             .load(location))
     return files.select(
-        F.xxhash64("uri", "modified_at").alias("file_id"),
-        F.substring("path", F.lit(len(marker) + 1), F.lit(1 << 30)).alias("path"),
-        "body",
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        "modified_at",
-        F.col("modified_at").alias("landed_at"),
-        F.lit(None).cast("bigint").alias("title_id"),
-    )
+        F.xxhash64(F.lit(location), "path", "modified_at").alias("file_id"), "path", "body", "size_bytes",
+        "modified_at", F.col("modified_at").alias("landed_at"), F.lit(None).cast("bigint").alias("title_id"))
 
 
 def current_versions(files: DataFrame, with_versions: bool = False,

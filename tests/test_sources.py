@@ -4,9 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelsense.plans.file_jobs import run_corpus_upsert
+from reelsense.plans.file_jobs import run_corpus_upsert, scan_review_folder
 from reelsense.sources import jsonl, libsvm
 from reelsense.sources.corpus_table import compact, merge_batch, read_corpus
 from reelsense.sources.jsonl import scan_review_export
@@ -175,3 +176,17 @@ def test_folder_with_spaces_accents_and_an_empty_file(spark, tmp_path):
     rows = read_review_folder(spark, str(root)).collect()
     assert {r.path: r.body for r in rows} == want and len(rows) == 3
     assert all(r.modified_at and r.size_bytes == len(r.body.encode()) for r in rows)
+
+
+def test_missing_root_fails_and_odd_names_stay(spark, tmp_path):
+    with pytest.raises(Exception, match="no review folder"):
+        read_review_folder(spark, str(tmp_path / "none")).collect()
+    names = ["train/pos/_1_2.txt", "train/pos/.3_4", "train/neg/5_6.txt.bak", "train/pos/extra/7_8.txt", "test/_"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"a\r\n \xc3\xa9\n")
+    rows = scan_review_folder(spark, str(tmp_path)).collect()
+    assert {(r.corpus, r.path, r.id, r.stars, r.label) for r in rows} == {
+        ("labelled", names[0], "", "1", 1), ("labelled", names[1], ".3", "4", 1), ("labelled", names[2], "5", "6", 0),
+        ("unlabelled", names[4], "", None, None)}
+    assert {r.review for r in rows} == {"a\r\n \u00e9\n"} and len(rows) == 4
