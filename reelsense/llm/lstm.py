@@ -76,7 +76,7 @@ def probabilities(w: Weights, sequences: list[np.ndarray]) -> list[np.ndarray]:
     return [row[:n] for row, n in zip(p, lengths, strict=True)]
 
 
-def train(sequences: list[np.ndarray], labels: list[np.ndarray], hidden: int = 16, updates: int = 300,
+def train(sequences: list[np.ndarray], labels: list[np.ndarray], hidden: int = 16, updates: int = 450,
           batch: int = 32, rate: float = 0.01, seed: int = 3) -> Weights:
     """Fit by Adam on random batches; the same input gives the same weights."""
     rng = np.random.default_rng(seed)

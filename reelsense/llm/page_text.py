@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -56,45 +57,74 @@ FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu"}
 ARTICLE_BOXES = ("main", 'div class="content"', 'div class="post"', 'div id="story"', "section")
 
 
-def _from_box(path: tuple[tuple[str, ...], ...]) -> tuple[tuple[str, ...], ...]:
-    """The path from the nearest element on that is named as article or furniture; all of it if none is."""
-    for i in reversed(range(len(path))):
-        if not (ARTICLE | FURNITURE).isdisjoint(path[i]):
-            return path[i:]
-    return path
+@lru_cache(maxsize=10_000)
+def _name_vector(name: str) -> np.ndarray:
+    return np.random.default_rng(zlib.crc32(name.encode())).choice((-0.5, 0.5), PATH_WIDTH)
+
+
+class Path:
+    """The elements around a block, from the nearest one named as article or furniture on.
+
+    Each element is a tag with its class and id words. A path extends the one around it, so
+    deep pages cost no more than flat ones. ``box`` is its first element, ``vector`` the sum of
+    all hashed words.
+    """
+
+    def __init__(self, outer: Path | None = None, names: tuple[str, ...] = ()) -> None:
+        starts = outer is None or not outer.box or not (ARTICLE | FURNITURE).isdisjoint(names)
+        self.outer, self.names = None if starts else outer, names
+        self.box = names if starts else outer.box
+        self.vector = sum(map(_name_vector, names), np.zeros(PATH_WIDTH) if starts else outer.vector)
+
+    def __iter__(self) -> Iterator[tuple[str, ...]]:
+        chain, path = [], self
+        while path is not None and path.names:
+            chain.append(path.names)
+            path = path.outer
+        return reversed(chain)
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text) for each block; a path entry is a tag with its class and id words.
+    """Collects (path, text) for each block.
 
-    Paths begin at the nearest named box. What html and body are called describes the
-    page, not a block, and is left out.
+    What html and body are called describes the page, not a block, and is left out of paths.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, ...]] = []
+        self.open: list[tuple[str, Path, bool]] = []  # tag, path, and whether its text is hidden
+        self.number: Counter[str] = Counter()  # of open elements by tag
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[tuple[str, ...], ...], str]] = []
+        self.blocks: list[tuple[Path, str]] = []
         self.feed(html)
         self.close()
         self._end_block()
 
+    def _around(self) -> tuple[Path, bool]:
+        return self.open[-1][1:] if self.open else (OUTSIDE, False)
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((_from_box(tuple(x for x in self.open if x[0] not in NOT_IN_PATHS)), text))
+            self.blocks.append((self._around()[0], text))
         self.text = []
 
     def _close(self, tags: set[str], edges: set[str]) -> None:
         """End the last open element of ``tags`` with all inside it, unless an edge lies between."""
+        if not any(self.number[tag] for tag in tags):
+            return
         for i in reversed(range(len(self.open))):
             if self.open[i][0] in tags:
+                self.number.subtract(tag for tag, _, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in edges:
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no marked sections: what begins like one is a comment up to the next '>'."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
@@ -105,8 +135,12 @@ class Blocks(HTMLParser):
         if tag in BOXES:
             self._close({"p"}, CLOSED)
         if tag not in VOID:
-            names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-            self.open.append((tag, *names.lower().replace("-", " ").replace("_", " ").split()))
+            path, hidden = self._around()
+            if tag not in NOT_IN_PATHS:
+                names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
+                path = Path(path, (tag, *names.lower().replace("-", " ").replace("_", " ").split()))
+            self.open.append((tag, path, hidden or tag in NO_TEXT))
+            self.number[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -120,18 +154,11 @@ class Blocks(HTMLParser):
         self._close({tag}, edges)
 
     def handle_data(self, data: str) -> None:
-        if not any(x[0] in NO_TEXT for x in self.open):
+        if not self._around()[1]:
             self.text.append(data)
 
 
-@lru_cache(maxsize=10_000)
-def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    vector = np.zeros(PATH_WIDTH)
-    for names in path:
-        for name in names:
-            rng = np.random.default_rng(zlib.crc32(name.encode()))
-            vector += rng.choice((-0.5, 0.5), PATH_WIDTH)
-    return vector
+OUTSIDE = Path()
 
 
 def block_vectors(pages: list[list[tuple]], hasher: WordHasher) -> list[np.ndarray]:
@@ -143,27 +170,38 @@ def block_vectors(pages: list[list[tuple]], hasher: WordHasher) -> list[np.ndarr
     sign = 1.0 - 2.0 * (words >> np.uint64(63)).astype(float)
     hashed = np.bincount(cell, sign, minlength=len(blocks) * WORD_WIDTH).reshape(-1, WORD_WIDTH)
     size = np.log1p(counts)[:, None]
-    paths = np.array([_path_vector(path) for path, _ in blocks]).reshape(-1, PATH_WIDTH)
+    paths = np.array([path.vector for path, _ in blocks]).reshape(-1, PATH_WIDTH)
     hashed /= np.maximum(np.linalg.norm(hashed, axis=1, keepdims=True), 1)
     rows = np.concatenate((paths, hashed, size / 4), 1)
     return np.split(rows, np.cumsum([len(p) for p in pages])[:-1]) if pages else []
 
 
-def _is_article(path: tuple[tuple[str, ...], ...]) -> bool:
-    return bool(path) and not ARTICLE.isdisjoint(path[0]) and FURNITURE.isdisjoint(path[0])
+def _is_article(path: Path) -> bool:
+    return not ARTICLE.isdisjoint(path.box) and FURNITURE.isdisjoint(path.box)
+
 
+def _is_furniture(path: Path) -> bool:
+    return not FURNITURE.isdisjoint(path.box)
 
-def _is_furniture(path: tuple[tuple[str, ...], ...]) -> bool:
-    return bool(path) and not FURNITURE.isdisjoint(path[0])
 
+def _unfamiliar(rng: np.random.Generator) -> str:
+    """The start of a box that tells nothing of what it holds: no name, or one never seen before."""
+    name = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 9)))
+    return ("div", f'div class="{name}"', f'div id="{name}"', f'div class="{name} {name[::-1]}"')[rng.integers(4)]
 
-def training_pages(htmls: list[str], seed: int = 5) -> list[str]:
-    """The pages, and a variant of each: its article in another box, the old surroundings kept
-    or dropped, and further furniture in front of, inside and after the article."""
+
+def training_pages(htmls: list[str], seed: int = 5) -> list[tuple[str, str]]:
+    """Pairs of a page whose boxes' names give the labels and the same page as the labeller sees it.
+
+    Every page comes as it is and in variants: its article in another box, the old surroundings
+    kept or dropped, and further furniture in front of, inside and after the article. In most
+    variants the labeller sees the article in a box of unfamiliar name, at times within
+    a form that holds the whole page, so that it learns to go by words and neighbours.
+    """
     rng, out = np.random.default_rng(seed), []
     names = sorted(FURNITURE)
     for html in htmls:
-        out.append(html)
+        out.append((html, html))
         start, end = html.find("<article"), html.rfind("</article>")
         if start < 0 or end < start:
             continue
@@ -171,14 +209,19 @@ def training_pages(htmls: list[str], seed: int = 5) -> list[str]:
         menu = " ".join(t for _, t in Blocks(html[:start]).blocks)
         # furniture can be short like a menu or run to whole sentences like a reader comment
         sentences = " ".join(re.sub("<[^>]*>", " ", inside).split()[5:60])
-        extra = []
-        for _ in range(3):
-            name, text = names[rng.integers(len(names))], (menu, sentences)[rng.integers(2)]
-            tag = f"<{name}>" if name in FURNITURE_TAGS and rng.random() < 0.5 else f'<div class="{name}">'
-            extra.append(f"{tag}<p>{text}</p></{tag[1:].split()[0].rstrip('>')}>" if rng.random() < 0.6 else "")
-        box = ARTICLE_BOXES[rng.integers(len(ARTICLE_BOXES))]
-        before, after = (html[:start], html[end + len("</article>"):]) if rng.random() < 0.5 else ("<body>", "")
-        out.append(f"{before}{extra[0]}<{box}>{inside}{extra[1]}</{box.split()[0]}>{extra[2]}{after}")
+        for familiar in (True, False, False):
+            extra = []
+            for _ in range(3):
+                name, text = names[rng.integers(len(names))], (menu, sentences)[rng.integers(2)]
+                tag = f"<{name}>" if name in FURNITURE_TAGS and rng.random() < 0.5 else f'<div class="{name}">'
+                extra.append(f"{tag}<p>{text}</p></{tag[1:].split()[0].rstrip('>')}>" if rng.random() < (0.6 if familiar else 0.3) else "")
+            before, after = (html[:start], html[end + len("</article>"):]) if not familiar or rng.random() < 0.5 else ("<body>", "")
+            boxes = [ARTICLE_BOXES[rng.integers(len(ARTICLE_BOXES))]] * 2
+            if not familiar:
+                boxes[1] = _unfamiliar(rng)
+            form = "" if familiar or rng.random() < 0.7 else "<form>"
+            out.append(tuple(f"{form * (i > 0)}{before}{extra[0]}<{box}>{inside}{extra[1]}</{box.split()[0]}>{extra[2]}{after}"
+                             for i, box in enumerate(boxes)))
     return out
 
 
@@ -218,9 +261,10 @@ def fit(pages: DataFrame) -> Weights | None:
     if not chosen:
         return None
     rows = hashed.filter(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
-    read_pages = [b for b in (Blocks(h).blocks for h in training_pages([r.html for r in rows])) if b]
-    labels = [np.array([_is_article(path) for path, _ in page], float) for page in read_pages]
-    return train(block_vectors(read_pages, WordHasher()), labels)
+    pairs = [(Blocks(named).blocks, Blocks(seen).blocks) for named, seen in training_pages([r.html for r in rows])]
+    pairs = [(named, seen) for named, seen in pairs if seen and len(named) == len(seen)]
+    labels = [np.array([_is_article(path) for path, _ in named], float) for named, _ in pairs]
+    return train(block_vectors([seen for _, seen in pairs], WordHasher()), labels)
 
 
 def unboxed_text(html: str) -> str:

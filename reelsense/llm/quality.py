@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsense.llm.tables import read, running_totals, stored, text_hash
@@ -104,23 +104,19 @@ def scores(docs: DataFrame, targets: DataFrame) -> DataFrame:
 def target_like(scored: DataFrame, labels: DataFrame) -> int:
     """How many documents score above the middle of the gap that best parts good from bad labels.
 
-    Scores are compared in whole units between -1,000 and 1,000. Without labels of both
-    kinds, all documents count.
+    Every labelled score is tried as a cut, so only their order matters, not their scale.
+    Without labels of both kinds, all documents count.
     """
-    unit = F.round(F.greatest(F.least("log_ratio", F.lit(1000.0)), F.lit(-1000.0))).cast("int")
     graded = scored.join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
-    units = graded.groupBy(unit.alias("unit")).agg(
-        F.sum(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"), F.count("*").alias("n"))
-    below = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)  # at most 2,001 rows
-    best = (units.withColumn("wrong", F.coalesce(F.sum("good").over(below), F.lit(0))
-                             - F.coalesce(F.sum(F.col("n") - F.col("good")).over(below), F.lit(0)))
-            .withColumn("all_good", F.sum("good").over(Window.partitionBy()))
-            .withColumn("all", F.sum("n").over(Window.partitionBy()))
-            .withColumn("lower", F.coalesce(F.lag("unit").over(Window.orderBy("unit")), F.col("unit")))
-            .orderBy("wrong", "unit").first())
-    if best is None or best["all_good"] in (0, best["all"]):
+    good = F.sum((F.col("quality") == 1).cast("long"))
+    levels = stored(graded.groupBy("log_ratio").agg(good.alias("good"), (F.count("*") - good).alias("bad")), "levels")
+    total = levels.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
+    if not total.good or not total.bad:
         return scored.count()
-    return scored.filter(F.col("log_ratio") >= (best["unit"] + best["lower"]) / 2 - 0.5).count()
+    cut = (running_totals(levels, [F.col("log_ratio")], ["good", "bad"])
+           .orderBy(F.col("before_good") - F.col("before_bad"), "log_ratio").first().log_ratio)
+    below = levels.filter(F.col("log_ratio") < cut).agg(F.max("log_ratio")).first()[0]
+    return scored.filter(F.col("log_ratio") >= (cut if below is None else (cut + below) / 2)).count()
 
 
 def resample(docs: DataFrame, labels: DataFrame, seed: int = 11) -> DataFrame:

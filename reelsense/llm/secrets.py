@@ -30,6 +30,7 @@ PARTS = {
     "endpoint": rf"{NAME}(?i:(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._-]+|(?:host|server|endpoint){IS}[A-Za-z0-9._-]{{3,}})",
 }
 REACH = 200  # characters between neighbouring parts of one credential, other parts not counted
+PART = 256  # matches whose places are worked out together
 KINDS = ("assign", "access", "hex", *PARTS)
 IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4  # what a part says, as bits
 ROLES = {"assign": SECRET, "access": IDENTIFIER, "login": IDENTIFIER, "pass": SECRET, "endpoint": ENDPOINT}
@@ -47,14 +48,28 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     rows = F.arrays_zip(gaps.alias("gap"), F.transform(found, lambda f: F.length(f)).alias("long"),
                         values.alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        rows, F.struct(F.lit(0).alias("at"), empty.alias("out")),
-        lambda acc, r: F.when(r["long"].isNull(), acc).otherwise(F.struct(
-            (acc["at"] + r["gap"] + r["long"]).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
-                (acc["at"] + r["gap"]).alias("start"), (acc["at"] + r["gap"] + r["long"]).alias("end"),
-                r["value"].alias("value")))).alias("out"))),
-        lambda acc: acc["out"])
+
+    def place(part: Column, start: Column) -> Column:
+        return F.aggregate(
+            part, F.struct(start.alias("at"), empty.alias("out")),
+            lambda acc, r: F.when(r["long"].isNull(), acc).otherwise(F.struct(
+                (acc["at"] + r["gap"] + r["long"]).alias("at"),
+                F.concat(acc["out"], F.array(F.struct(
+                    (acc["at"] + r["gap"]).alias("start"), (acc["at"] + r["gap"] + r["long"]).alias("end"),
+                    r["value"].alias("value")))).alias("out"))),
+            lambda acc: acc["out"])
+
+    def place_all(rows: Column) -> Column:
+        # appending copies an array, so each part fills one of its own
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / PART).cast("int")),
+                            lambda k: F.slice(rows, k * PART + 1, PART))
+        starts = F.aggregate(
+            F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda n, r: n + r["gap"] + F.coalesce(r["long"], F.lit(0)))),
+            F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+        return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), place))
+
+    # a lambda's argument is computed once, however often it is used
+    placed = F.element_at(F.transform(F.array(rows), place_all), 1)
     return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(empty)
 
 

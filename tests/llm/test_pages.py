@@ -2,7 +2,9 @@
 
 import html
 import os
+import random
 import re
+import time
 
 from reelsense.llm import page_text, url_filter
 
@@ -96,3 +98,29 @@ def test_url_rules(spark, data_root, tmp_path):
         assert len(got) == len(urls)
     assert url_filter.judge_urls(spark.createDataFrame([], schema),
                                  spark.createDataFrame([], "host string, path string, verdict string")).collect() == []
+
+
+def test_malformed_and_deep_pages():
+    # made-up markup that no standard allows
+    for page, want in {"<![foo bar]>a<p>b": ["a", "b"], "<![]]>x": ["x"], "<p>a<![CDATA[ x ]]>b": ["ab"], "<![if !IE]>q<![endif]>": ["q"]}.items():
+        assert [text for _, text in page_text.Blocks(page).blocks] == want
+    rng, parts = random.Random(2), ["<", "!", "[", "]", ">", "--", "<p>", "</p>", "<div", "&#x", "a", " ", "=", '"', "<script>", "</", "<!["]
+    for _ in range(3000):
+        page_text.Blocks("".join(rng.choices(parts, k=12)))
+    start = time.process_time()
+    deep = page_text.Blocks("<div>a b" * 10_000).blocks
+    assert len(deep) == 10_000 and time.process_time() - start < 5
+
+
+def test_articles_in_boxes_of_unfamiliar_name(spark, data_root):
+    known = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "url", "html")
+    pages = [r for r in known.collect() if "<article>" in (r.html or "")][:60]
+    boxes = [('<div class="entry">', "</div>"), ('<div itemprop="articleBody">', "</div>"), ('<div class="entry-text">', "</div>"),
+             ('<form><div id="text">', "</div></form>"), ("<div>", "</div>")]
+    moved = [(-1 - i - len(pages) * k, "u", r.html.replace("<article>", start).replace("</article>", end))
+             for k, (start, end) in enumerate(boxes) for i, r in enumerate(pages)]
+    rows = known.unionByName(spark.createDataFrame(moved, known.schema))
+    got = {r.page_id: r.text for r in page_text.extract_text(rows).filter("page_id < 0").collect()}
+    for k, box in enumerate(boxes):
+        wrong = sum(got[-1 - i - len(pages) * k] != article_text(r.html) for i, r in enumerate(pages))
+        assert wrong <= 0.01 * len(pages), box
