@@ -265,10 +265,20 @@ def lda_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ word vectors
 
+# Word2Vec keeps two vectors per term in the memory of the driver and of every task.
+MAX_WORD2VEC_VALUES = 1_000_000_000
+
+
 def fit_word2vec(docs: DataFrame, size: int = 50, min_count: int = 0, seed: int = 1,
-                 partitions: int = 8):
+                 partitions: int = 8, max_values: int = MAX_WORD2VEC_VALUES):
     """Skip-gram Word2Vec, trained apart in ``partitions`` tasks and merged. The vectors
-    depend on that number, so it is fixed and not taken from the cluster."""
+    depend on that number, so it is fixed and not taken from the cluster. A vocabulary
+    whose vectors hold more than ``max_values`` numbers fails before training starts."""
+    counts = docs.select(F.explode("terms").alias("term")).groupBy("term").count()
+    terms = counts.where(F.col("count") >= min_count).count()
+    if terms * size > max_values:
+        raise ValueError(f"{terms} terms are too many for Word2Vec: raise min_count, or learn the vectors "
+                         "with word_vectors.run_cooccurrence_vectors, which has no such limit")
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=partitions,
                     inputCol="terms", outputCol="w2v").fit(docs)
 
