@@ -21,7 +21,7 @@ from reelsense.operators.linear import svm_l1_train
 from reelsense.operators.tfidf import hashing_tf, sparse_parts
 from reelsense.plans.clustering import embedded_labelled
 from reelsense.plans.corpus import documents, lexicon_at, table, with_text_features
-from reelsense.plans.file_jobs import run_ingest_labelled, run_ingest_unlabelled
+from reelsense.plans.file_jobs import run_featurize_labelled, run_ingest_labelled, run_ingest_unlabelled
 from reelsense.plans.lexicon_jobs import boosted_reviews
 from reelsense.plans.text_stats import document_frequency
 from reelsense.session import table_path, work_location
@@ -129,6 +129,28 @@ def _score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
             .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
 
 
+def evaluate_logistic(rows: DataFrame) -> dict:
+    """Metrics of the logistic model on ``rows`` (path, label, split, features): cross-validated
+    on the train split, then on the test split by a model of the train split."""
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    cvm = cross_validate(train)
+    holdout = cvm.bestModel.transform(test).withColumn("score", vector_to_array("probability")[1])
+    return {"cv_mean_hard_auc": float(cvm.avgMetrics[0]),
+            "holdout_roc_auc": metrics.exact_auc(holdout, "score", "label").first()["auc"],
+            "holdout_hard_auc": metrics.hard_label_auc(holdout, "prediction", "label").first()["auc"]}
+
+
+def publish_predictions(scored: DataFrame, report: dict, output: str) -> DataFrame:
+    """Store predictions as a table and as text lines, and the metrics beside them."""
+    spark = scored.sparkSession
+    scored.write.mode("overwrite").parquet(os.path.join(output, "predictions_table"))
+    stored = spark.read.parquet(os.path.join(output, "predictions_table"))
+    write_prediction_file(prediction_lines(stored), os.path.join(output, "predictions.txt"), overwrite=True)
+    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} double" for k in report)) \
+        .write.mode("overwrite").parquet(os.path.join(output, "metrics"))
+    return stored.select("path", "id", "probability", "prediction")
+
+
 def run_logistic_job(spark: SparkSession, review_files_path: str, output: str,
                      lexicon_path: str | None = None) -> tuple[DataFrame, dict]:
     """Featurize, cross-validate on the train split, report hold-out metrics, refit on
@@ -146,22 +168,11 @@ def run_logistic_job(spark: SparkSession, review_files_path: str, output: str,
     # the folds, the hold-out model and the final model all read the vectors
     rows.write.mode("overwrite").parquet(os.path.join(output, "features"))
     rows = spark.read.parquet(os.path.join(output, "features"))
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    cvm = cross_validate(train)
-    holdout = cvm.bestModel.transform(test).withColumn("score", vector_to_array("probability")[1])
-    auc = metrics.exact_auc(holdout, "score", "label").first()["auc"]
-    hard = metrics.hard_label_auc(holdout, "prediction", "label").first()["auc"]
-    report = {"cv_mean_hard_auc": float(cvm.avgMetrics[0]), "holdout_roc_auc": auc, "holdout_hard_auc": hard}
+    report = evaluate_logistic(rows)
     final = scoring_model(featurizer, logistic().fit(rows))
     model_path = os.path.join(output, "model")
     save_model(final, model_path)
-    scored = _score(PipelineModel.load(model_path), unl)
-    scored.write.mode("overwrite").parquet(os.path.join(output, "predictions_table"))
-    stored = spark.read.parquet(os.path.join(output, "predictions_table"))
-    write_prediction_file(prediction_lines(stored), os.path.join(output, "predictions.txt"), overwrite=True)
-    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} double" for k in report)) \
-        .write.mode("overwrite").parquet(os.path.join(output, "metrics"))
-    return stored.select("path", "id", "probability", "prediction"), report
+    return publish_predictions(_score(PipelineModel.load(model_path), unl), report, output), report
 
 
 def logistic_cv_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +188,33 @@ def boosted_logistic_scoring_job(spark: SparkSession, tables_dir: str) -> DataFr
     return preds
 
 
+def run_embedding_logistic_job(spark: SparkSession, review_files_path: str, word_vectors_path: str,
+                               output: str) -> tuple[DataFrame, dict]:
+    """The logistic job on document vectors in place of TF-IDF: evaluate, fit on all labelled
+    reviews, save, reload and predict the unlabelled reviews. Returns (predictions, metrics)."""
+    word_vectors = spark.read.parquet(word_vectors_path)
+    vectors = {}
+    for name, ingest, carry in (("labelled", run_ingest_labelled, ("label",)), ("unlabelled", run_ingest_unlabelled, ("id",))):
+        reviews = ingest(spark, review_files_path, os.path.join(output, name))
+        target = os.path.join(output, f"{name}_vectors")
+        (mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=carry)
+         .select("path", *carry, array_to_vector("embedding").alias("features")).write.mode("overwrite").parquet(target))
+        vectors[name] = spark.read.parquet(target)
+    rows = (vectors["labelled"].withColumn("label", F.col("label").cast("double"))
+            .withColumn("split", split_label(split_bucket("path"))))
+    report = evaluate_logistic(rows)
+    model_path = os.path.join(output, "model")
+    save_model(PipelineModel(stages=[logistic().fit(rows)]), model_path)
+    return publish_predictions(_score(PipelineModel.load(model_path), vectors["unlabelled"]), report, output), report
+
+
+def embedding_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole logistic job on document vectors; returns the unlabelled predictions."""
+    preds, _ = run_embedding_logistic_job(spark, table_path(tables_dir, "review_files"), table_path(tables_dir, "word_vectors"),
+                                          work_location(spark, "embedding_job"))
+    return preds
+
+
 def run_boosted_features(spark: SparkSession, review_files_path: str, lexicon_path: str, output: str) -> DataFrame:
     """Hashed TF-IDF vectors of the boosted labelled reviews, stored for training at ``output``/features."""
     lab = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
@@ -280,6 +318,13 @@ def run_svm_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     valid, bad = libsvm.scan_libsvm(spark.read.parquet(lines_path))
     bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     rows = valid.withColumn("split", split_label(split_bucket("line_id")))
+    return train_and_report_svm(rows, output)
+
+
+def train_and_report_svm(rows: DataFrame, output: str) -> DataFrame:
+    """Train the SVM on ``rows`` (line_id, label, indices, values, split) and report its hold-out
+    ROC AUC; the weights are written to ``output``/weights."""
+    spark = rows.sparkSession
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     w = svm_l1_train(train, libsvm.DEFAULT_NUM_FEATURES)
     weights = svm_weights_frame(spark, w)
@@ -304,6 +349,25 @@ def svm_l1_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_svm_job(spark, table_path(tables_dir, "svm_lines"), work_location(spark, "svm_job"))
 
 
+def run_svm_export_job(spark: SparkSession, review_files_path: str, output: str) -> DataFrame:
+    """Export the labelled reviews as LIBSVM lines, then train and test the SVM from the written files.
+
+    A line's own text decides its split, so equal lines stay together.
+    """
+    run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
+    run_featurize_labelled(spark, os.path.join(output, "labelled", "reviews"), output)
+    lines = spark.read.text(os.path.join(output, "libsvm")).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    parsed = libsvm.parse_libsvm_lines(lines).where(F.col("status") == "valid")
+    (parsed.select("line_id", "label", "indices", "values", split_label(split_bucket("line")).alias("split"))
+     .write.mode("overwrite").parquet(os.path.join(output, "svm_rows")))
+    return train_and_report_svm(spark.read.parquet(os.path.join(output, "svm_rows")), output)
+
+
+def svm_export_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SVM on the library's own LIBSVM export; one row of AUC, row counts and non-zero weights."""
+    return run_svm_export_job(spark, table_path(tables_dir, "review_files"), work_location(spark, "svm_export"))
+
+
 def run_embedding_svm(spark: SparkSession, review_files_path: str, word_vectors_path: str, output: str) -> DataFrame:
     """Train the L1 SVM on document vectors and report its hold-out ROC AUC.
 
