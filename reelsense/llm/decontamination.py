@@ -1,14 +1,18 @@
 """Finding benchmark questions and answers inside documents with an Aho-Corasick automaton.
 
-Items and documents are reduced to lower-case words. Every window of ten item words
-is one pattern; a document is scanned once for all of them, and hits are mapped back
-to character positions of the original text.
+Items and documents are reduced to lower-case words. Every window of ten consecutive
+item words counts as a passage. Any such window holds a whole one of the item's
+consecutive five-word pieces, so the automaton holds only these pieces and grows in
+proportion to the benchmark. A document is scanned once for all pieces; the windows
+around each hit are then looked up, and hits are mapped back to character positions of
+the original text.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -20,7 +24,8 @@ from reelsense.llm.tables import read, stored
 from reelsense.llm.words import WORD_BYTES
 
 WINDOW = 10
-MAX_AUTOMATON_TEXT = 32 << 20  # bytes of benchmark text in one automaton
+# Bytes of benchmark text in one automaton. It takes about 50 times as much memory.
+MAX_AUTOMATON_TEXT = 8 << 20
 
 SCANNED = "doc_id long, body binary, n_words long, hit_words array<long>, items array<string>"
 
@@ -35,35 +40,71 @@ def _pattern(words: list[bytes]) -> str:
     return b"".join((b" ", b" ".join(words), b" ")).decode("latin-1")
 
 
-def automaton(items: list[tuple[str, bytes]], window: int = WINDOW) -> ahocorasick.Automaton:
+def _digest(words: list[bytes]) -> bytes:
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
+@dataclass
+class Passages:
+    """The windows of some benchmark items, ready for scanning.
+
+    ``pieces`` finds where a window may lie: each pattern carries its number of words and
+    the lengths of the windows around it. ``digests`` (sorted) and ``owners`` hold one
+    entry for each window, with the item's place in ``names``.
+    """
+
+    pieces: ahocorasick.Automaton
+    digests: np.ndarray
+    owners: np.ndarray
+    names: list[str]
+
+
+def passages(items: list[tuple[str, bytes]], window: int = WINDOW) -> Passages:
     """All windows of the items; an item with fewer words, but not none, is one window."""
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
+    piece = (window + 1) // 2
+    patterns: dict[str, tuple[int, ...]] = {}
+    digests, owners = [], []
+    for place, (_, text) in enumerate(items):
         words = normalised(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i:i + window]
-            owners.setdefault(_pattern(part), (len(part), set()))[1].add(item)
+        if not words:
+            continue
+        size, step = (window, piece) if len(words) >= window else (len(words), len(words))
+        for i in range(0, len(words) - step + 1, step):
+            key = _pattern(words[i:i + step])
+            known = patterns.get(key, (step,))
+            patterns[key] = known if size in known[1:] else (*known, size)
+        for i in range(len(words) - size + 1):
+            digests.append(_digest(words[i:i + size]))
+            owners.append(place)
     found = ahocorasick.Automaton()
-    for pattern, (n, names) in owners.items():
-        found.add_word(pattern, (n, tuple(sorted(names))))
-    if owners:
+    for key, value in patterns.items():
+        found.add_word(key, value)
+    if patterns:
         found.make_automaton()
-    return found
+    every = np.array(digests, "S16")
+    order = np.argsort(every, kind="stable")
+    return Passages(found, every[order], np.array(owners, np.int32)[order], [name for name, _ in items])
 
 
-def scan_text(text: bytes, found: ahocorasick.Automaton) -> tuple[int, set[int], set[str]]:
+def scan_text(text: bytes, found: Passages) -> tuple[int, set[int], set[str]]:
     """Number of words, the positions of the words hit, and the items whose windows occur."""
     words = normalised(text)
     hits, items = set(), set()
-    if words and len(found):
-        line = _pattern(words)
-        ends = list(found.iter(line))
-        if ends:
-            spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-            for last, (end, (n, names)) in zip(np.searchsorted(spaces, [e for e, _ in ends]), ends,
-                                               strict=True):
-                hits.update(range(int(last) - n, int(last)))
-                items.update(names)
+    line = _pattern(words)
+    ends = list(found.pieces.iter(line)) if words and len(found.pieces) else []
+    if ends:
+        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+        places = set()
+        for last, (_, (n, *sizes)) in zip(np.searchsorted(spaces, [e for e, _ in ends]).tolist(), ends, strict=True):
+            for size in sizes:
+                places.update((i, size) for i in range(max(0, last - size), min(last - n, len(words) - size) + 1))
+        windows = sorted(places)
+        digests = np.array([_digest(words[i:i + size]) for i, size in windows], "S16")
+        low, high = (np.searchsorted(found.digests, digests, side) for side in ("left", "right"))
+        for k in np.flatnonzero(high > low).tolist():
+            hits.update(range(windows[k][0], sum(windows[k])))
+        for start, end in set(zip(low.tolist(), high.tolist(), strict=True)):
+            items.update(found.names[k] for k in found.owners[start:end])
     return len(words), hits, items
 
 
@@ -87,9 +128,9 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -
     """``key`` (a long, returned as doc_id), body (the text's bytes), n_words, hit_words (positions of words
     inside occurring windows) and items (their item_ids, sorted as strings).
 
-    A null text has no words. The benchmark is broadcast as one automaton while its
-    text stays under MAX_AUTOMATON_TEXT; a larger one is dealt into several, and the
-    documents are scanned once for each. An empty benchmark hits nothing.
+    A null text has no words; repeated rows each get a result. The benchmark is broadcast
+    as one automaton while its text stays under MAX_AUTOMATON_TEXT; a larger one is dealt
+    into several, and the documents are scanned once for each. An empty benchmark hits nothing.
     """
     spark = docs.sparkSession
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
@@ -103,7 +144,7 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -
         items = [(r.item, bytes(r.body)) for r in
                  chosen.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                                body.alias("body")).collect()]
-        found = found.mapInArrow(_scanner(spark.sparkContext.broadcast(automaton(items))), SCANNED)
+        found = found.mapInArrow(_scanner(spark.sparkContext.broadcast(passages(items))), SCANNED)
         if parts > 1:
             found = stored(found, "scanned")
     return found

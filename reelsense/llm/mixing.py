@@ -3,8 +3,8 @@
 A source's target, divided by its size, is the number of copies each of its
 documents should have. The whole part goes to every document. The rest is a
 sample: documents are ranked by random odds divided by their inclusion odds, and
-the ranking is cut where the missing words are reached. Inclusion odds are the
-source's, raised for short documents, so that the same words hold more texts.
+the ranking is cut where the missing words are reached. All documents of a source have
+equal inclusion odds, so the sample keeps the source's mix of short and long texts.
 """
 
 from __future__ import annotations
@@ -49,28 +49,29 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                          F.least(limit.cast("double"), F.col("weight") * F.lit(level)).alias("target"))
 
 
-def _rank(seed: int) -> Column:
-    """Random odds over inclusion odds; the same document gets the same number in every run."""
+def _random_odds(seed: int) -> Column:
+    """The same document gets the same number in every run."""
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) + 0.5) / 2.0**52
-    share = F.col("target") / F.col("source_size") - F.col("whole")
-    inclusion = share / (1 - share) / F.sqrt(F.greatest(F.col("size"), F.lit(1)).cast("double"))
-    return u / (1 - u) / inclusion
+    return u / (1 - u)
 
 
-def _with_source(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+def _with_source(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the source's plan and the rank: random odds over inclusion odds."""
     plan = plan.withColumnRenamed("source", "_source")
+    share = F.col("target") / F.col("source_size") - F.col("whole")
     return (docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).drop("_source")
-            .withColumn("rank", F.when(F.col("target") > F.col("whole") * F.col("source_size"), _rank(seed))))
+            .withColumn("rank", F.when(F.col("target") > F.col("whole") * F.col("source_size"),
+                                       F.col("odds") / (share / (1 - share)))))
 
 
 def mixing_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
     """One row per source: its target, the copies every document gets, and the largest
     rank that gets one more (null: none)."""
-    sized = docs.select("doc_id", "text", "source", word_count().alias("size"))
+    sized = stored(docs.select("source", word_count().alias("size"), _random_odds(seed).alias("odds")), "sizes")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
                      .withColumn("whole", whole.cast("long")), "targets")
-    ranked = _with_source(sized, targets, seed).select("source", "size", "rank")
+    ranked = _with_source(sized, targets).select("source", "size", "rank")
     order = [F.col("source").asc_nulls_last(), F.col("rank")]
     placed = running_totals(ranked, order, ["size"]).join(
         targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
@@ -89,9 +90,10 @@ def with_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
     A null source is a source of its own; null and empty texts weigh nothing; repeated
     rows are drawn together; an empty table gives an empty one.
     """
-    sized = docs.select("doc_id", "text", "lang", "source", "n_chars", word_count().alias("size"))
+    sized = docs.select("doc_id", "text", "lang", "source", "n_chars", word_count().alias("size"),
+                        _random_odds(seed).alias("odds"))
     more = F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False)).cast("long")
-    return _with_source(sized, mixing_plan(docs, seed), seed).withColumn("copies", F.col("whole") + more)
+    return _with_source(sized, mixing_plan(docs, seed)).withColumn("copies", F.col("whole") + more)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

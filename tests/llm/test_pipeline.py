@@ -31,3 +31,11 @@ def test_repeated_rows_leave_one(spark):
     docs = documents(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "x")])
     left = corpus_pipeline.distinct_documents(spark, docs, "")
     assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "Yes"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["yes it was a good film", "Yes!", f"so {item} and much more was said after that and so on " * 2, None, ""]
+    left = corpus_pipeline.uncontaminated_documents(spark, documents(spark, list(enumerate(texts))), str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 3, 4]
