@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsense.llm.decontamination import scan_documents
+from reelsense.llm.decontamination import WINDOW, scan_documents
 from reelsense.llm.mixing import with_copies
 from reelsense.llm.near_duplicates import similar_documents
 from reelsense.llm.quality import resample
@@ -42,8 +42,16 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
-    hit = scan_documents(docs, read(spark, tables_dir, "benchmark")).filter(F.size("hit_words") > 0)
+    """Documents that repeat no passage of a benchmark item.
+
+    A passage is ten consecutive words hit. Shorter items are often everyday phrases; they
+    count only where hits make up half of the document.
+    """
+    hits = F.col("hit_words")
+    passage = F.exists(F.zip_with(F.slice(hits, WINDOW, F.size(hits) + 1), hits, lambda last, first: last - first),
+                       lambda words: words == WINDOW - 1)
+    mostly = (F.size(hits) > 0) & (2 * F.size(hits) >= F.col("n_words"))
+    hit = scan_documents(docs, read(spark, tables_dir, "benchmark")).filter(F.coalesce(passage, F.lit(False)) | mostly)
     return _without(docs, hit.select("doc_id", F.xxhash64("body").alias("text_hash")))
 
 
