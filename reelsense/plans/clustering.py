@@ -17,6 +17,7 @@ from reelsense.operators import kmeans as km
 from reelsense.operators import metrics
 from reelsense.operators.embeddings import mean_word_vectors
 from reelsense.operators.mixture import assign_components
+from reelsense.operators.neighbours import most_similar
 from reelsense.operators.sql_views import AGREEING_SQL, sql_over
 from reelsense.plans.corpus import CORPUS_SQL, labelled, table
 from reelsense.session import work_location
@@ -27,6 +28,11 @@ def embed_with_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_word_vectors(labelled(spark, tables_dir), table(spark, tables_dir, "word_vectors"))
 
 
+def similar_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten labelled reviews most similar to each labelled review, by document vector."""
+    return most_similar(embed_with_vectors(spark, tables_dir))
+
+
 def embedded_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, split, label, embedding) for every labelled review."""
     docs = labelled(spark, tables_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsense.functions.splits import split_bucket, split_label
+from reelsense.operators import collocations as col
 from reelsense.operators import tfidf as tf
 from reelsense.session import materialize
 from reelsense.plans.corpus import CORPUS_SQL, documents, labelled, with_bigrams
@@ -137,6 +138,11 @@ def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("documents"), F.sum("n").cast("bigint").alias("occurrences")))
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive terms of the labelled reviews, rated by how far they keep together beyond chance."""
+    return col.collocations(labelled(spark, tables_dir))
+
+
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus and label: document count, empty ones, mean, lower median and
     maximum term count, and documents longer than 1000 terms.
@@ -210,6 +216,22 @@ BIGRAM_COUNTS_SQL = CORPUS_SQL + """
 SELECT bigram, label, count(*) AS documents, CAST(sum(n) AS BIGINT) AS occurrences
 FROM per_doc GROUP BY bigram, label"""
 
+COLLOCATIONS_SQL = CORPUS_SQL + """
+, bg AS (
+  SELECT unnest(list_transform(range(1, len(terms)), lambda i: {'a': terms[i], 'b': terms[i + 1]})) AS p FROM labdocs
+), pairs AS (SELECT p.a AS first, p.b AS second, count(*) AS k FROM bg GROUP BY ALL
+), cells AS (
+  SELECT first, second, k::DOUBLE AS k, (sum(k) OVER (PARTITION BY first))::DOUBLE AS r,
+         (sum(k) OVER (PARTITION BY second))::DOUBLE AS c, (sum(k) OVER ())::DOUBLE AS n
+  FROM pairs
+)
+SELECT first, second, k::BIGINT AS occurrences, r * c / n AS expected, k * n > r * c AS together,
+       2 * (k * ln(k * n / (r * c))
+            + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - c))) ELSE 0 END
+            + CASE WHEN c > k THEN (c - k) * ln((c - k) * n / ((n - r) * c)) ELSE 0 END
+            + CASE WHEN n - r - c + k > 0 THEN (n - r - c + k) * ln((n - r - c + k) * n / ((n - r) * (n - c))) ELSE 0 END) AS llr
+FROM cells"""
+
 HOLDOUT_SPLIT_SQL = CORPUS_SQL + """
 SELECT path, CAST(('0x' || substr(md5('123321:' || path), 1, 8))::BIGINT % 100 AS INTEGER) AS bucket,
        CASE WHEN ('0x' || substr(md5('123321:' || path), 1, 8))::BIGINT % 100 < 90 THEN 'train' ELSE 'test' END AS split

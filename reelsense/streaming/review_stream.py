@@ -43,7 +43,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def _write_part(df: DataFrame, sink_dir: str, batch_id: int, kind: str = "parts") -> None:
+def write_part(df: DataFrame, sink_dir: str, batch_id: int, kind: str = "parts") -> None:
     df.write.mode("overwrite").parquet(os.path.join(sink_dir, kind, f"batch={batch_id}"))
 
 
@@ -55,8 +55,8 @@ def read_sink_versions(spark: SparkSession, sink_dir: str) -> DataFrame:
     return best.select("path", "v.*")
 
 
-def _run(query_df: DataFrame, handler, checkpoint_dir: str, available_now: bool):
-    writer = query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+def start_stream(query_df: DataFrame, handler, checkpoint_dir: str, available_now: bool, mode: str = "append"):
+    writer = query_df.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -77,10 +77,10 @@ def run_stream_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, chec
         # the winner per path and audit superseded files alike.
         rows = batch.dropDuplicates(["file_id"]).select(
             "file_id", "path", "body", "size_bytes", "modified_at", "title_id")
-        _write_part(rows, sink_dir, batch_id)
-        _write_part(_kept_out(rows), sink_dir, batch_id, "quarantine")
+        write_part(rows, sink_dir, batch_id)
+        write_part(_kept_out(rows), sink_dir, batch_id, "quarantine")
 
-    return _run(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    return start_stream(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
 
 
 def _kept_out(files: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ def run_stream_scoring(spark: SparkSession, landing_dir: str, model_dir: str, si
         rows = (cur.select("path", "modified_at", "file_id")
                 .join(scored, "path", "left")
                 .select("path", "modified_at", "file_id", "corpus", "margin", "probability", "prediction"))
-        _write_part(rows, sink_dir, batch_id)
+        write_part(rows, sink_dir, batch_id)
 
-    return _run(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    return start_stream(landing_stream(spark, landing_dir, files_per_batch), handle, checkpoint_dir, available_now)
 
 
 def scoring_sink(spark: SparkSession, sink_dir: str) -> DataFrame:

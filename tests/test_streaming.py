@@ -6,6 +6,7 @@ import tempfile
 
 from reelsense.sources import review_files as rf
 from reelsense.streaming import review_stream as rs
+from reelsense.streaming import term_stream
 
 
 def test_stream_ingest_matches_batch_and_survives_restart(spark):
@@ -40,3 +41,28 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark):
     assert sorted(quarantined) == ["train/pos/1_9.txt", "train/pos/1_9.txt", "train/pos/noname.txt"]
     written = spark.read.parquet(os.path.join(base, "sink", "quarantine")).select("path", "reason").collect()
     assert [tuple(r) for r in written] == [("train/pos/noname.txt", "bad_name")]
+
+
+def test_document_frequencies_follow_replaced_versions(spark):
+    t, d = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    rows = [
+        (1, "train/pos/1_9.txt", "great film great cast", 5, t, t, 1),
+        (2, "train/neg/1_2.txt", "dull film", 5, t, t + d, 1),
+        (3, "train/neg/2_2.txt", "dull plot", 5, t, t + d, 1),
+        (4, "train/pos/1_9.txt", "great plot", 5, t + 5 * d, t + 6 * d, 1),
+        (5, "train/pos/1_9.txt", "stale cast", 5, t + 2 * d, t + 7 * d, 1),
+        (4, "train/pos/1_9.txt", "great plot", 5, t + 5 * d, t + 6 * d, 1),
+        (6, "train/neg/1_2.txt", None, None, t + d, t + 7 * d, 1),
+        (7, "test/1.txt", "unlabelled film", 5, t, t + 7 * d, 1),
+    ]
+    want = [("dull", 1), ("great", 1), ("plot", 2)]
+    for order in (rows, rows[::-1]):
+        base = tempfile.mkdtemp(prefix="stream-")
+        landing, sink = os.path.join(base, "landing"), os.path.join(base, "sink")
+        for half in (order[:4], order[4:]):  # the second run resumes where the first stopped
+            spark.createDataFrame(half, rs.REVIEW_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            term_stream.run_stream_document_frequency(
+                spark, landing, sink, os.path.join(base, "checkpoint")).awaitTermination()
+        got = term_stream.document_frequency_sink(spark, sink).orderBy("term").collect()
+        assert [(r.term, r.doc_freq) for r in got] == want
+        assert abs(got[2].idf) < 1e-12  # two documents, and both hold the word
