@@ -108,7 +108,7 @@ def prepare_scoring_model(spark: SparkSession, review_files: DataFrame, term_wei
     cur = rf.current_versions(review_files)
     lab = with_text_features(rf.documents(cur).where(F.col("corpus") == "labelled"))
     n_docs = lab.count()
-    document_frequency(term_counts(lab), n_docs).write.mode("overwrite").parquet(os.path.join(model_dir, "idf"))
+    document_frequency(term_counts(lab, one_row=True), n_docs).write.mode("overwrite").parquet(os.path.join(model_dir, "idf"))
     weights, intercept = weight_table(term_weights, model)
     weights.write.mode("overwrite").parquet(os.path.join(model_dir, "weights"))
     b = intercept.first()["b"]
@@ -128,7 +128,7 @@ def run_stream_scoring(spark: SparkSession, landing_dir: str, model_dir: str, si
         cur = rf.current_versions(batch)
         docs = with_text_features(rf.documents(cur))
         keys = docs.select("path", "corpus")
-        scored = logistic_outputs(linear_margins(term_counts(docs), keys, "path", weights, b, idf, n_docs))
+        scored = logistic_outputs(linear_margins(term_counts(docs, one_row=True), keys, "path", weights, b, idf, n_docs))
         # Every current version is stored, documents or not, so a newer version
         # that leaves the corpora also retires the older score.
         rows = (cur.select("path", "modified_at", "file_id")
