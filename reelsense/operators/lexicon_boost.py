@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsense.operators.joins import broadcast_if_small
+from reelsense.operators.tfidf import exploded_counts
 
 
-def token_occurrences(docs: DataFrame, key_cols=("corpus", "path"), tokens: str = "tokens") -> DataFrame:
-    """(key..., term, occurrences) for every distinct token of every document."""
+def token_occurrences(docs: DataFrame, key_cols=("corpus", "path"), tokens: str = "tokens",
+                      one_row: bool = False) -> DataFrame:
+    """(key..., term, occurrences) for every distinct token of every document. With ``one_row``
+    every document is known to stand on one row, which spares grouping the rows."""
     keys = list(key_cols)
-    return (docs.select(*keys, F.explode(tokens).alias("term"))
-            .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("occurrences")))
+    counts = exploded_counts(docs, keys, tokens, "occurrences")
+    return counts if one_row else counts.groupBy(*keys, "term").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def lexicon_match(docs: DataFrame, lexicon: DataFrame, key_cols=("corpus", "path"),
@@ -37,11 +40,11 @@ def lexicon_match(docs: DataFrame, lexicon: DataFrame, key_cols=("corpus", "path
 
 
 def boosted_counts(docs: DataFrame, lexicon: DataFrame, key_cols=("corpus", "path"),
-                   tokens: str = "tokens") -> DataFrame:
+                   tokens: str = "tokens", one_row: bool = False) -> DataFrame:
     """(key..., term, count): occurrences plus the term's repeats (once per document)."""
     keys = list(key_cols)
     lex = broadcast_if_small(lexicon.select("term", "repeats"))
-    occ = token_occurrences(docs, keys, tokens)
+    occ = token_occurrences(docs, keys, tokens, one_row)
     return (occ.join(lex, "term", "left")
             .select(*keys, "term",
                     (F.col("occurrences") + F.coalesce(F.col("repeats"), F.lit(0))).cast("bigint").alias("count")))

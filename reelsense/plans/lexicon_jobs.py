@@ -54,14 +54,14 @@ def lexicon_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_boost_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document and distinct token: occurrences plus the term's boost repeats."""
-    return lb.boosted_counts(documents(spark, tables_dir), lexicon(spark, tables_dir))
+    return lb.boosted_counts(documents(spark, tables_dir), lexicon(spark, tables_dir), one_row=True)
 
 
 def boosted_term_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of labelled terms after boosting. Boosting only raises counts of
     terms already present, so the unboosted document frequencies still hold."""
     docs, _, df, _ = labelled_term_stats(spark, tables_dir)
-    boosted = lb.boosted_counts(docs, lexicon(spark, tables_dir), key_cols=("path",))
+    boosted = lb.boosted_counts(docs, lexicon(spark, tables_dir), key_cols=("path",), one_row=True)
     terms = boosted.where(~is_stop_word("term"))
     return (tf.term_tfidf(terms.withColumnRenamed("count", "tf"), df.select("term", "idf"))
             .select("path", "term", "tf", "tfidf"))
