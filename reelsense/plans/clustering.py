@@ -25,7 +25,7 @@ from reelsense.session import work_location
 
 def embed_with_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """50-wide mean of each labelled review's supplied word vectors (unknown terms count in the divisor)."""
-    return mean_word_vectors(labelled(spark, tables_dir), table(spark, tables_dir, "word_vectors"))
+    return mean_word_vectors(labelled(spark, tables_dir), table(spark, tables_dir, "word_vectors"), one_row=True)
 
 
 def similar_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def similar_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedded_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, split, label, embedding) for every labelled review."""
     docs = labelled(spark, tables_dir)
-    emb = mean_word_vectors(docs, table(spark, tables_dir, "word_vectors"), carry=("label",))
+    emb = mean_word_vectors(docs, table(spark, tables_dir, "word_vectors"), carry=("label",), one_row=True)
     return (emb.withColumn("split", split_label(split_bucket("path")))
             .select("path", "split", "label", "embedding"))
 
@@ -300,7 +300,7 @@ def run_embed_word2vec(spark: SparkSession, tables_dir: str, output: str) -> Dat
     model = fit_word2vec(docs.select("terms"))
     model.write().overwrite().save(os.path.join(output, "word2vec"))
     vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-    out = mean_word_vectors(docs, vectors, carry=("label",))
+    out = mean_word_vectors(docs, vectors, carry=("label",), one_row=True)
     out.write.mode("overwrite").parquet(os.path.join(output, "embeddings"))
     return spark.read.parquet(os.path.join(output, "embeddings"))
 

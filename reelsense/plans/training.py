@@ -197,7 +197,7 @@ def run_embedding_logistic_job(spark: SparkSession, review_files_path: str, word
     for name, ingest, carry in (("labelled", run_ingest_labelled, ("label",)), ("unlabelled", run_ingest_unlabelled, ("id",))):
         reviews = ingest(spark, review_files_path, os.path.join(output, name))
         target = os.path.join(output, f"{name}_vectors")
-        (mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=carry)
+        (mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=carry, one_row=True)
          .select("path", *carry, array_to_vector("embedding").alias("features")).write.mode("overwrite").parquet(target))
         vectors[name] = spark.read.parquet(target)
     rows = (vectors["labelled"].withColumn("label", F.col("label").cast("double"))
@@ -243,7 +243,7 @@ def run_feature_comparison(spark: SparkSession, review_files_path: str, lexicon_
     compared = []
     for boosted in (False, True):
         reviews = boosted_reviews(plain, lexicon_at(spark, lexicon_path)) if boosted else plain
-        embedded = mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=("label", "split"))
+        embedded = mean_word_vectors(with_text_features(reviews, "review"), word_vectors, carry=("label", "split"), one_row=True)
         paths = {"tfidf": featurized(reviews)[1],
                  "embedding": embedded.select("label", "split", array_to_vector("embedding").alias("features"))}
         for name, vectors in paths.items():
@@ -376,7 +376,7 @@ def run_embedding_svm(spark: SparkSession, review_files_path: str, word_vectors_
     written to ``output``/weights.
     """
     reviews = run_ingest_labelled(spark, review_files_path, os.path.join(output, "labelled"))
-    rows = (mean_word_vectors(with_text_features(reviews, "review"), spark.read.parquet(word_vectors_path), carry=("label",))
+    rows = (mean_word_vectors(with_text_features(reviews, "review"), spark.read.parquet(word_vectors_path), carry=("label",), one_row=True)
             .select(F.col("label").cast("double").alias("label"), split_label(split_bucket("path")).alias("split"), "embedding"))
     rows.write.mode("overwrite").parquet(os.path.join(output, "vectors"))
     rows = spark.read.parquet(os.path.join(output, "vectors"))
