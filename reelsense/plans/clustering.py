@@ -19,6 +19,7 @@ from reelsense.operators.embeddings import mean_word_vectors
 from reelsense.operators.mixture import assign_components
 from reelsense.operators.neighbours import most_similar
 from reelsense.operators.sql_views import AGREEING_SQL, sql_over
+from reelsense.operators.topics import topic_bounds
 from reelsense.plans.corpus import CORPUS_SQL, labelled, table
 from reelsense.session import work_location
 
@@ -246,8 +247,7 @@ def lda_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood and log-perplexity bounds of the topic model on the training reviews."""
     rows = _term_count_vectors(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
-    model = fit_lda(train)
-    return spark.createDataFrame([(float(model.logLikelihood(train)), float(model.logPerplexity(train)))],
+    return spark.createDataFrame([topic_bounds(fit_lda(train), train)],
                                  "log_likelihood double, log_perplexity double")
 
 

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from reelsense.operators.topics import topic_bounds
 from reelsense.plans import clustering
 
 
@@ -40,3 +43,12 @@ def test_mixture_has_its_covariances(spark, data_root):
     assert abs(sum(r.weight for r in rows) - 1) < 1e-9
     for r in rows:
         assert len(r.covariance) == 2500 and all(r.covariance[i * 51] >= 0 for i in range(50))
+
+
+def test_bounds_agree_with_the_models_own(spark):
+    rows = [(Vectors.sparse(6, {i % 3: 4.0, 3 + i % 2: 1.0 + i % 5}),) for i in range(40)] + [(Vectors.sparse(6, {}),)]
+    docs = spark.createDataFrame(rows, ["features"])
+    model = clustering.fit_lda(docs, max_iter=10)
+    likelihood, perplexity = topic_bounds(model, docs)
+    assert likelihood == pytest.approx(model.logLikelihood(docs), rel=1e-4)
+    assert perplexity == pytest.approx(model.logPerplexity(docs), rel=1e-4)
