@@ -46,9 +46,12 @@ def test_documents_on_one_row_are_not_grouped(spark):
 @pytest.mark.parametrize("job", [
     clustering.embed_with_vectors,
     clustering.embedded_labelled,
-    clustering.cluster_accuracy,
     clustering.kmeans_assign_fixed,
     clustering.kmeans_cost,
+    clustering.cluster_accuracy,
+    text_stats.bigram_counts,
+    text_stats.term_tfidf,
+    lexicon_jobs.lexicon_boost_text,
 ])
 def test_jobs_do_not_group_words_by_document(spark, data_root, job):
     assert not [g for g in _groupings(job(spark, os.path.join(data_root, "sf0.01"))) if "path" in g and "term" in g or "bigram" in g and "path" in g]
