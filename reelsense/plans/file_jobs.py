@@ -26,17 +26,17 @@ from reelsense.sources.corpus_table import merge_batch, read_corpus
 
 def run_ingest_labelled(spark: SparkSession, review_files_path: str, output: str) -> DataFrame:
     """Current labelled files -> JSON lines at ``output``/reviews; quarantine at ``output``/quarantine."""
-    cur = rf.current_versions(spark.read.parquet(review_files_path))
-    rows = rf.labelled_reviews(cur)
+    files = spark.read.parquet(review_files_path).where(F.col("path").rlike(rf.LABELLED_PATH))
+    rows = rf.labelled_reviews(rf.current_versions(files))
     jsonl.write_jsonl(rows, os.path.join(output, "reviews"))
-    rf.labelled_quarantine(cur).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
+    rf.labelled_quarantine(rf.current_versions(rf.without_bodies(files))).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     return jsonl.read_jsonl(spark, os.path.join(output, "reviews"), jsonl.LABELLED_SCHEMA)
 
 
 def run_ingest_unlabelled(spark: SparkSession, review_files_path: str, output: str) -> DataFrame:
-    cur = rf.current_versions(spark.read.parquet(review_files_path))
-    jsonl.write_jsonl(rf.unlabelled_reviews(cur), os.path.join(output, "reviews"))
-    rf.unlabelled_quarantine(cur).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
+    files = spark.read.parquet(review_files_path).where(F.col("path").rlike(rf.UNLABELLED_PATH))
+    jsonl.write_jsonl(rf.unlabelled_reviews(rf.current_versions(files)), os.path.join(output, "reviews"))
+    rf.unlabelled_quarantine(rf.current_versions(rf.without_bodies(files))).write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     return jsonl.read_jsonl(spark, os.path.join(output, "reviews"), jsonl.UNLABELLED_SCHEMA)
 
 

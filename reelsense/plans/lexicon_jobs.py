@@ -128,9 +128,8 @@ BOOST_FILE_PATH = r"^(train|test)/.*\.txt$"
 
 def boost_candidates(files: DataFrame) -> DataFrame:
     """Current files with a body under train/ or test/ ending in '.txt'."""
-    cur = (current_versions(files)
-           .where(F.col("body").isNotNull() & F.col("path").rlike(BOOST_FILE_PATH)))
-    return cur.select("path", "body")
+    cur = current_versions(files.where(F.col("path").rlike(BOOST_FILE_PATH)), payload=("body",))
+    return cur.where(F.col("body").isNotNull()).select("path", "body")
 
 
 def boosted_files(files: DataFrame, lex: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from reelsense.operators.embeddings import DEFAULT_DIM, mean_word_vectors
 from reelsense.operators.linear import svm_l1_train
 from reelsense.operators.tfidf import hashing_tf, sparse_parts
 from reelsense.plans.clustering import embedded_labelled
-from reelsense.plans.corpus import documents, lexicon_at, table, with_text_features
+from reelsense.plans.corpus import labelled, lexicon_at, table, with_text_features
 from reelsense.plans.file_jobs import run_featurize_labelled, run_ingest_labelled, run_ingest_unlabelled
 from reelsense.plans.lexicon_jobs import boosted_reviews
 from reelsense.plans.text_stats import document_frequency
@@ -42,7 +42,7 @@ def logistic(features: str = "features") -> LogisticRegression:
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled reviews in the shape of the ingested JSON lines, with their split."""
-    docs = documents(spark, tables_dir).where(F.col("corpus") == "labelled")
+    docs = labelled(spark, tables_dir)
     return (docs.select("path", "id", "stars", F.col("label").cast("double").alias("label"),
                         F.col("text").alias("review"))
             .withColumn("split", split_label(split_bucket("path"))))
