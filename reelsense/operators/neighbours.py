@@ -4,7 +4,11 @@ Equal vectors are searched once, whatever number of documents has them. The dist
 vectors are dealt into lists: each goes to the nearest of some pivot vectors. A vector is
 then compared with the lists whose pivots are nearest to it. How many lists that takes is
 measured, not guessed: the true neighbours of a sample are found by comparing the sample
-with all vectors. Long and much visited lists are cut into blocks of bounded size.
+with all vectors.
+
+Lists whose pivots are near each other form a group. A vector travels once to each group
+that holds one of its lists, not once to each list, and brings back its best few of the
+whole group. Large and much visited groups are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ LIST_VECTORS = 4000  # average length of a list
 MAX_LISTS = 65_536  # pivots are held by every task
 SAMPLE = 256  # vectors whose true neighbours are found to choose the number of lists
 RECALL = 0.97  # share of the sample's neighbours that the chosen lists must hold
-BLOCK_VECTORS = 20_000
+BLOCK_VECTORS = 100_000  # of one side of a comparison, and average size of a group of lists
 DIGITS = 12
 
 
@@ -111,6 +115,45 @@ def lists_to_search(homes: DataFrame, pivots: np.ndarray, k: int, recall: float
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) if needed else 1
 
 
+def _grouped(pivots: np.ndarray, size: int) -> np.ndarray:
+    """The group of each list, ``size`` lists on average: that of the nearest of the first pivots."""
+    return np.argmax(pivots @ pivots[:-(-len(pivots) // size)].T, axis=1) if len(pivots) else np.zeros(0, int)
+
+
+def _with_groups(groups: np.ndarray):
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(groups=[groups[lists].astype(np.int32) for lists in batch["lists"]])
+    return add
+
+
+def _best_of_lists(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each query its ``k`` nearest others in the lists that it visits: (id, other, similarity)."""
+    if queries.empty or others.empty:
+        return pd.DataFrame()
+    names = pd.factorize(pd.concat([queries["query"], others["id"]]))[0]
+    mine, theirs = names[:len(queries)], names[len(queries):]
+    points, items, own = np.stack(queries["point"]), np.stack(others["unit"]), others["list"].to_numpy()
+    row, wanted = np.repeat(np.arange(len(queries)), queries["lists"].map(len)), np.concatenate(queries["lists"].to_list())
+    best, found = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), int)
+    for number in np.unique(own):
+        at, visitors = np.flatnonzero(own == number), row[wanted == number]
+        listed = items[at].T
+        for start in range(0, len(visitors), 512):
+            q = visitors[start:start + 512]
+            near = points[q] @ listed
+            near[mine[q][:, None] == theirs[at]] = -np.inf
+            top = np.argpartition(-near, min(k, len(at)) - 1, axis=1)[:, :k]
+            near, item = np.hstack([best[q], np.take_along_axis(near, top, 1)]), np.hstack([found[q], at[top]])
+            top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+            best[q], found[q] = np.take_along_axis(near, top, 1), np.take_along_axis(item, top, 1)
+    q, place = np.nonzero(np.isfinite(best))
+    if not len(q):
+        return pd.DataFrame()  # Spark takes no empty column of strings from pandas
+    return pd.DataFrame({"id": queries["query"].to_numpy()[q], "other": others["id"].to_numpy()[found[q, place]],
+                         "similarity": np.round(best[q, place], DIGITS)})
+
+
 def _search(vectors: DataFrame, k: int, list_vectors: int, recall: float) -> DataFrame:
     """(id, other, similarity): the ``k`` nearest other vectors of each vector."""
     lists = min(MAX_LISTS, max(1, round(vectors.count() / list_vectors)))
@@ -119,33 +162,30 @@ def _search(vectors: DataFrame, k: int, list_vectors: int, recall: float) -> Dat
     sizes = np.zeros(lists, int)
     for row in homes.groupBy(F.col("lists")[0].alias("list")).count().collect():  # at most MAX_LISTS rows
         sizes[row["list"]] = row["count"]
-    placed = materialize(_placed(vectors, pivots, lists_to_search(homes, pivots, k, recall), sizes, k))
-    items = placed.select("id", "unit", F.col("lists")[0].alias("list"))
-    visits = placed.select("id", "unit", F.explode("lists").alias("list"))
+    groups = _grouped(pivots, max(1, BLOCK_VECTORS // list_vectors))
+    placed = materialize(_placed(vectors, pivots, lists_to_search(homes, pivots, k, recall), sizes, k)
+                         .mapInPandas(_with_groups(groups), "id string, unit array<double>, lists array<int>, groups array<int>"))
+    items = placed.select("id", "unit", F.col("lists")[0].alias("list"), F.col("groups")[0].alias("group"))
+    visits = (placed.withColumn("group", F.explode(F.array_distinct("groups")))
+              .select("id", "unit", F.filter("lists", lambda _, i: F.col("groups")[i] == F.col("group")).alias("list"), "group"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias(name))
+        return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias(name))
 
     # at most MAX_LISTS rows
-    cuts = F.broadcast(materialize(blocks(items, "item_blocks").join(blocks(visits, "visit_blocks"), "list")))
+    cuts = F.broadcast(materialize(blocks(items, "item_blocks").join(blocks(visits, "visit_blocks"), "group")))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """A row goes to one block of its own side, which meets every block of the other side."""
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
         part = F.pmod(F.xxhash64("id"), own).cast("int")  # both sides need keys of one type to meet
-        return rows.join(cuts, "list").select("id", "unit", "list", part.alias(own), every)
-
-    def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or others.empty:
-            return pd.DataFrame()
-        found = _top_pairs(queries["query"], np.stack(queries["point"]), others["id"], np.stack(others["unit"]), k)
-        return found.drop(columns="item", errors="ignore")
+        return rows.join(cuts, "group").select("id", "unit", "list", "group", part.alias(own), every)
 
-    cell = ["list", "item_blocks", "visit_blocks"]
-    queries = dealt(visits, "visit_blocks", "item_blocks").withColumnsRenamed({"id": "query", "unit": "point"})
+    cell = ["group", "item_blocks", "visit_blocks"]
+    queries = dealt(visits, "visit_blocks", "item_blocks").withColumnsRenamed({"id": "query", "unit": "point", "list": "lists"})
     found = (queries.groupBy(*cell)
              .cogroup(dealt(items, "item_blocks", "visit_blocks").groupBy(*cell))
-             .applyInPandas(compare, "id string, other string, similarity double"))
+             .applyInPandas(lambda visitors, others: _best_of_lists(visitors, others, k), "id string, other string, similarity double"))
     return _best(found, k)
 
 

@@ -9,7 +9,7 @@ from reelsense.operators import neighbours
 from reelsense.plans.clustering import embed_with_vectors
 
 
-@pytest.mark.parametrize("list_vectors,block", [(4000, 20_000), (60, 50)])
+@pytest.mark.parametrize("list_vectors,block", [(4000, 20_000), (60, 50), (60, 300)])
 def test_recall(spark, data_root, monkeypatch, list_vectors, block):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
     docs = embed_with_vectors(spark, os.path.join(data_root, "sf0.01")).select("path", "embedding").toPandas()
@@ -29,6 +29,13 @@ def test_recall(spark, data_root, monkeypatch, list_vectors, block):
     assert (ordered["rank"].to_numpy().reshape(-1, 10) == np.arange(1, 11)).all()
 
 
+def test_vectors_travel_to_groups_of_lists():
+    rng = np.random.default_rng(1)
+    pivots = rng.normal(size=(100, 5))
+    groups = neighbours._grouped(pivots / np.linalg.norm(pivots, axis=1)[:, None], 25)
+    assert len(groups) == 100 and set(groups) == {0, 1, 2, 3}
+
+
 def test_equal_vectors_and_few_documents(spark):
     rows = [(f"a{i:02}", [1.0, 2.0]) for i in range(30)] + [("b", [2.0, 1.0]), ("zero", [0.0, 0.0])]
     df = spark.createDataFrame(rows, "path string, embedding array<double>")
