@@ -55,3 +55,10 @@ def test_documents_on_one_row_are_not_grouped(spark):
 ])
 def test_jobs_do_not_group_words_by_document(spark, data_root, job):
     assert not [g for g in _groupings(job(spark, os.path.join(data_root, "sf0.01"))) if "path" in g and "term" in g or "bigram" in g and "path" in g]
+
+
+def test_small_vocabularies_leave_the_counts_in_place(spark):
+    counts = tf.term_counts(_docs(spark, DOCS[:2]), one_row=True)
+    weighted = tf.term_tfidf(counts, tf.document_frequency(counts, 2))
+    assert "ResolvedHint (strategy=broadcast)" in weighted._jdf.queryExecution().analyzed().toString()
+    assert {tuple(r)[:3] for r in weighted.collect()} == {("x", "a", 2), ("y", "a", 1)}
