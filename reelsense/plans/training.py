@@ -331,8 +331,7 @@ def train_and_report_svm(rows: DataFrame, output: str) -> DataFrame:
     weights.write.mode("overwrite").parquet(os.path.join(output, "weights"))
     stored = spark.read.parquet(os.path.join(output, "weights"))
     # Weights have at most one row per feature: a bounded broadcast.
-    hits = (test.select("line_id", F.posexplode("indices").alias("p", "index"), "values")
-            .select("line_id", "index", F.col("values")[F.col("p")].alias("x"))
+    hits = (test.select("line_id", F.inline(F.arrays_zip(F.col("indices").alias("index"), F.col("values").alias("x"))))
             .join(F.broadcast(stored), "index")
             .groupBy("line_id").agg(F.sum(F.col("x") * F.col("weight")).alias("s")))
     scored = test.select("line_id", "label").join(hits, "line_id", "left") \

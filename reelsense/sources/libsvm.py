@@ -41,18 +41,25 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", indices: str =
     return lines
 
 
+def _computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns that are computed once a row. Spark repeats an ordinary column's expression
+    wherever a filter uses it, but moves no filter below a generator."""
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def parse_libsvm_lines(lines: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Validate (line_id, line) rows; adds status, label, indices and values."""
     trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
-    df = lines.withColumn("_t", trimmed)
-    df = df.withColumn("_f", F.split("_t", r"\s+"))
-    df = df.withColumn("_pairs", F.transform(F.slice("_f", 2, F.greatest(F.size("_f") - 1, F.lit(0))),
-                                             lambda x: F.split(x, ":")))
+    df = _computed(lines, _t=trimmed)
+    df = _computed(df, _f=F.split("_t", r"\s+"))
+    df = _computed(df, _pairs=F.transform(F.slice("_f", 2, F.greatest(F.size("_f") - 1, F.lit(0))),
+                                          lambda x: F.split(x, ":")))
     lab = F.col("_f").getItem(0)
     pair_ok = F.forall("_pairs", lambda p: (F.size(p) == 2)
                        & p.getItem(0).rlike(INDEX_PATTERN) & p.getItem(1).rlike(VALUE_PATTERN))
     idx = F.transform("_pairs", lambda p: p.getItem(0).try_cast("long"))
-    df = df.withColumn("_idx", F.when(pair_ok, idx))
+    df = _computed(df, _ok=pair_ok)
+    df = _computed(df, _idx=F.when(F.col("_ok"), idx))
     in_range = F.forall("_idx", lambda i: F.coalesce((i >= 1) & (i <= num_features), F.lit(False)))
     n = F.size("_idx")
     ascending = (n < 2) | F.forall(
@@ -61,7 +68,7 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int = DEFAULT_NUM_FEATURE
         lambda ok: ok)
     status = (F.when((F.col("_t") == "") | F.col("_t").startswith("#"), F.lit("skipped"))
               .when(~(lab.isin(*POSITIVE_LABELS) | lab.isin(*NEGATIVE_LABELS)), F.lit("bad_label"))
-              .when(~pair_ok, F.lit("bad_field"))
+              .when(~F.col("_ok"), F.lit("bad_field"))
               .when(~in_range, F.lit("index_out_of_range"))
               .when(~ascending, F.lit("indices_not_ascending"))
               .otherwise(F.lit("valid")))

@@ -4,6 +4,7 @@ import os
 import re
 
 from reelsense.plans import lexicon_jobs, scoring, text_stats
+from reelsense.sources import libsvm
 
 
 def _plan(df):
@@ -46,3 +47,12 @@ def test_scoring_does_not_shuffle_documents_by_term(spark, data_root):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"BroadcastHashJoin \[term#\d+\], \[term#\d+\], Inner", plan)
     assert not re.search(r"(SortMerge|ShuffledHash)Join \[term#\d+\], \[term#\d+\], Inner", plan)
+
+
+def test_libsvm_fields_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "1 3:0.5 7:2"), (2, "0 7:1 3:1")], "line_id long, line string")
+    valid, bad = libsvm.scan_libsvm(lines)
+    assert [(r["line_id"], r["indices"], r["values"]) for r in valid.collect()] == [(1, [2, 6], [0.5, 2.0])]
+    assert [(r["line_id"], r["reason"]) for r in bad.collect()] == [(2, "indices_not_ascending")]
+    # once the line, once each field: a filter on the status must not repeat them
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
