@@ -66,3 +66,19 @@ def test_document_frequencies_follow_replaced_versions(spark):
         got = term_stream.document_frequency_sink(spark, sink).orderBy("term").collect()
         assert [(r.term, r.doc_freq) for r in got] == want
         assert abs(got[2].idf) < 1e-12  # two documents, and both hold the word
+
+
+def test_document_frequencies_keep_no_state_for_each_path(spark, tmp_path):
+    t, d = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    versions = [("good film", t), ("good cast", t + 2 * d), ("late plot", t + d), ("good cast", t + 2 * d), (None, t + 3 * d), ("new plot", t + 4 * d)]
+    seen = []
+    for i, (body, modified) in enumerate(versions):
+        row = (3 if i == 1 else i, "train/pos/1_9.txt", body, None, modified, t, 1)
+        spark.createDataFrame([row], rs.REVIEW_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = term_stream.run_stream_document_frequency(spark, landing, sink, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        seen.append({r.term: r.doc_freq for r in term_stream.document_frequency_sink(spark, sink).collect()})
+    cast = {"good": 1, "cast": 1}
+    assert seen == [{"good": 1, "film": 1}, cast, cast, cast, {}, {"new": 1, "plot": 1}]
