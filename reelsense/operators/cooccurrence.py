@@ -3,8 +3,9 @@
 The association of two terms is the positive part of their pointwise mutual information.
 That matrix is as wide as the vocabulary, so it stays a table of its non-zero entries and is
 factorised by subspace iteration: each step multiplies it by a few columns, a join and
-a sum per term. Only matrices of those few columns come to the driver, so the vocabulary
-can be larger than any machine.
+a sum per term. The columns of a vocabulary of checked size are sent to every task, so the
+table stays where it is; larger ones are joined by shuffle, so the vocabulary can be larger
+than any machine.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsense.operators.joins import broadcast_if_small, is_small
 from reelsense.session import materialize
 
 REACH = 5  # words between two neighbours, at most
 COLUMNS = 64  # of the subspace: one per bit of a term's hash
 STEPS = 6
+HELD_TERMS = 200_000  # a term's columns take 512 bytes
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,11 +36,14 @@ def cooccurrences(docs: DataFrame, terms: str = "terms", reach: int = REACH) ->
         pairs = F.arrays_zip(F.slice(terms, 1, size - d).alias("term"), F.slice(terms, d + 1, size - d).alias("other"))
         return F.when(size > d, pairs).otherwise(F.array().cast("array<struct<term:string,other:string>>"))
 
-    ahead = (docs.select(F.explode(F.concat(*(apart(d) for d in range(1, reach + 1)))).alias("pair"))
-             .groupBy("pair.term", "pair.other").agg(F.count(F.lit(1)).alias("n")))
-    # every pair also counts read backwards
-    both = F.explode(F.array(F.struct("term", "other"), F.struct(F.col("other").alias("term"), F.col("term").alias("other"))))
-    return ahead.select(both.alias("pair"), "n").groupBy("pair.term", "pair.other").agg(F.sum("n").alias("n"))
+    # a pair and its reverse are counted as one, in the order of their terms
+    pairs = docs.select(F.explode(F.concat(*(apart(d) for d in range(1, reach + 1)))).alias("pair"))
+    first, second = F.least("pair.term", "pair.other"), F.greatest("pair.term", "pair.other")
+    counts = pairs.groupBy(first.alias("term"), second.alias("other")).agg(F.count(F.lit(1)).alias("n"))
+    forth = F.struct("term", "other", "n")
+    back = F.struct(F.col("other").alias("term"), F.col("term").alias("other"), "n")
+    twice = F.struct("term", "other", (2 * F.col("n")).alias("n"))
+    return counts.select(F.inline(F.when(F.col("term") == F.col("other"), F.array(twice)).otherwise(F.array(forth, back))))
 
 
 def associations(counts: DataFrame) -> DataFrame:
@@ -46,8 +52,9 @@ def associations(counts: DataFrame) -> DataFrame:
     # stored, so that adaptive execution can split the joins on very common terms
     totals = materialize(counts.groupBy("term").agg(F.sum("n").cast("double").alias("r")))
     everything = totals.agg(F.sum("r")).first()[0] or 0.0
-    rated = (counts.join(totals, "term").withColumnRenamed("r", "r_term")
-             .join(totals.select(F.col("term").alias("other"), F.col("r").alias("r_other")), "other"))
+    held = broadcast_if_small(totals)
+    rated = (counts.join(held, "term").withColumnRenamed("r", "r_term")
+             .join(held.select(F.col("term").alias("other"), F.col("r").alias("r_other")), "other"))
     m = F.log(F.col("n") * F.lit(everything) / F.col("r_term") / F.col("r_other"))
     return rated.select("term", "other", m.alias("m")).where("m > 0")
 
@@ -94,10 +101,10 @@ def orthonormal(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_rotation(("y", basis)), "term string, y array<double>")
 
 
-def multiply(matrix: DataFrame, rows: DataFrame) -> DataFrame:
-    """The matrix (term, other, m) times the columns of ``rows`` (term, y)."""
+def multiply(matrix: DataFrame, rows: DataFrame, held: bool = False) -> DataFrame:
+    """The matrix (term, other, m) times the columns of ``rows`` (term, y), which every task holds if ``held``."""
     right = rows.select(F.col("term").alias("other"), "y")
-    sums = (matrix.join(right, "other").groupBy("term")
+    sums = (matrix.join(F.broadcast(right) if held else right, "other").groupBy("term")
             .agg(*(F.sum(F.col("m") * F.col("y")[i]).alias(f"y{i}") for i in range(COLUMNS))))
     return sums.select("term", F.array(*(f"y{i}" for i in range(COLUMNS))).alias("y"))
 
@@ -107,12 +114,14 @@ def factorize(matrix: DataFrame, width: int = 50, steps: int = STEPS) -> DataFra
 
     ``matrix`` (term, other, m) is symmetric. Terms without an entry have no row.
     """
-    matrix = materialize(matrix)
+    # a term's entries lie together, so that few sums have to move
+    matrix = materialize(matrix.repartition("term"))
     sign = F.transform(F.sequence(F.lit(0), F.lit(COLUMNS - 1)), lambda i: F.getbit(F.xxhash64("term"), i) * 2.0 - 1.0)
-    rows = matrix.select("term").distinct().select("term", sign.alias("y"))
+    rows = materialize(matrix.select("term").distinct().select("term", sign.alias("y")))
+    held = is_small(rows, HELD_TERMS)
     for _ in range(steps):
-        rows = orthonormal(materialize(multiply(matrix, rows)))
-    images = materialize(multiply(matrix, rows))
+        rows = orthonormal(materialize(multiply(matrix, rows, held)))
+    images = materialize(multiply(matrix, rows, held))
     squares, axes = np.linalg.eigh(gram(images))
     squares, axes = squares[::-1][:width], axes[:, ::-1][:, :width]
     root = np.sqrt(np.sqrt(np.maximum(squares, 0)))

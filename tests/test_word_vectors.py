@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelsense.operators.cooccurrence import cooccurrences
+from reelsense.operators.cooccurrence import COLUMNS, cooccurrences, multiply
 from reelsense.plans.clustering import fit_word2vec
 from reelsense.plans.corpus import labelled
 from reelsense.plans.word_vectors import cooccurrence_word_vectors, run_cooccurrence_vectors
@@ -33,6 +33,18 @@ def test_counts(spark):
     assert {(r.term, r.other): r.n for r in got} == counted(docs) and len(got) == len(counted(docs))
 
 
+def test_pairs_are_dealt_out_once(spark):
+    plan = cooccurrences(spark.createDataFrame([(["a", "b"],)], "terms array<string>"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 1
+
+
+def test_held_columns_give_the_same_product(spark):
+    matrix = spark.createDataFrame([("a", "b", 2.0), ("b", "a", 2.0), ("a", "a", 1.0)], "term string, other string, m double")
+    rows = spark.createDataFrame([("a", [1.0] * COLUMNS), ("b", [3.0] * COLUMNS)], "term string, y array<double>")
+    for held in (True, False):
+        assert {r.term: r.y for r in multiply(matrix, rows, held).collect()} == {"a": [7.0] * COLUMNS, "b": [2.0] * COLUMNS}
+
+
 def test_vectors_come_close_to_the_best(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     docs = [r.terms for r in labelled(spark, tables).select("terms").collect()]
